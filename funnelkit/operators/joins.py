@@ -37,7 +37,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 def with_traffic(fact: DataFrame, traffic: DataFrame, how: str = "inner") -> DataFrame:
     """Sessions with their traffic source and medium (join on ``traffic_sk``)."""
-    return fact.join(bounded_broadcast(traffic), "traffic_sk", how)
+    dim = bounded_broadcast(traffic)
+    joined = fact.join(dim, fact["traffic_sk"] == dim["traffic_sk"], how)
+    extra = [dim[c] for c in dim.columns if c != "traffic_sk"]
+    return joined.select(*[fact[c] for c in fact.columns], *extra)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
