@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import quality as Q
-from funnelkit.plans.common import MARTS_SQL, finish_with_csv, marts, raw_events, marts_of
+from funnelkit.plans.common import MARTS_SQL, finish_with_csv, marts, stored_marts
 
 # Fixed run time stamped on reports produced by the standard jobs; pass your own
 # to :func:`funnelkit.operators.quality.quality_report` for scheduled runs.
@@ -13,16 +13,18 @@ DEFAULT_RUN_AT = "2026-04-01 00:00:00"
 
 
 def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 26 declared tests over staged events and the three marts, one row each."""
-    m = marts(spark, data_dir)
+    """The 26 declared tests over staged events and the three marts, one row each.
+
+    The models are built once into a run folder and the tests read the stored tables.
+    """
+    _, m = stored_marts(spark, data_dir, "schema_tests")
     tables = {"stg_events": m.staged, "fact_sessions": m.fact, "dim_customers": m.cust, "dim_traffic": m.traffic}
     return Q.schema_tests(tables)
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
-    """The 24-row graded report of scripted checks; also written as headed CSV."""
-    raw = raw_events(spark, data_dir)
-    m = marts_of(raw)
+    """The 24-row graded report of scripted checks over freshly built marts; also as CSV."""
+    raw, m = stored_marts(spark, data_dir, "quality_report")
     return finish_with_csv(Q.quality_report(raw, m.fact, m.cust, m.traffic, run_at), "quality_report")
 
 
@@ -32,8 +34,7 @@ def quality_gate(spark: SparkSession, data_dir: str, run_at: str = DEFAULT_RUN_A
     The returned row carries ``run_failed``; callers that must stop on failure pass
     it to :func:`funnelkit.operators.quality.enforce_gate`, which raises.
     """
-    raw = raw_events(spark, data_dir)
-    m = marts_of(raw)
+    raw, m = stored_marts(spark, data_dir, "quality_gate")
     return Q.quality_gate(Q.quality_report(raw, m.fact, m.cust, m.traffic, run_at))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.staging import stage_events
 from funnelkit.session import apply_job_conf, checkpoint_root, new_work_dir
-from funnelkit.sources.tables import export_csv, read_raw_events
+from funnelkit.schemas import FACT_COLUMNS
+from funnelkit.sources.tables import export_csv, read_raw_events, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,6 +51,30 @@ def marts(spark: SparkSession, data_dir: str) -> Marts:
     return marts_of(raw_events(spark, data_dir))
 
 
+def refresh_all(raw: DataFrame, target: str) -> DataFrame:
+    """Rebuild staging and the three marts under ``target``, each replaced whole.
+
+    Staging is written once and the marts are built from the stored staging, so
+    the raw table is cleaned a single time for all three marts. Returns the fact.
+    """
+    staged = write_table(stage_events(raw), f"{target}/stg_events")
+    fact = write_table(build_sessions(staged), f"{target}/fact_sessions")
+    write_table(build_customers(staged), f"{target}/dim_customers")
+    write_table(build_traffic(staged), f"{target}/dim_traffic")
+    return fact.select(*FACT_COLUMNS)
+
+
+def stored_marts(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, Marts]:
+    """Build staging and the marts once into a run folder; the raw table and the stored marts."""
+    raw = raw_events(spark, data_dir)
+    target = f"{run_dir(spark, label)}/marts"
+    refresh_all(raw, target)
+    read = spark.read.parquet
+    stored = Marts(read(f"{target}/stg_events"), read(f"{target}/fact_sessions"),
+                   read(f"{target}/dim_customers"), read(f"{target}/dim_traffic"))
+    return raw, stored
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job."""
     return new_work_dir(spark, label)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.staging import stage_events
-from funnelkit.plans.common import MARTS_SQL, STAGED_SQL, marts_of, raw_events, run_dir, sql_session_body
-from funnelkit.schemas import FACT_COLUMNS
+from funnelkit.plans.common import MARTS_SQL, STAGED_SQL, marts_of, raw_events, refresh_all, run_dir, sql_session_body
 from funnelkit.sources.tables import write_bucketed, write_table
 
 
@@ -47,19 +46,6 @@ def build_dim_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_DIM_TRAFFIC_SQL = MARTS_SQL + " SELECT * FROM traffic"
 
 
-def refresh_all(raw: DataFrame, target: str) -> DataFrame:
-    """Rebuild staging and the three marts under ``target``, each replaced whole.
-
-    Staging is written once and the marts are built from the stored staging, so
-    the raw table is cleaned a single time for all three marts.
-    """
-    staged = write_table(stage_events(raw), f"{target}/stg_events")
-    fact = write_table(build_sessions(staged), f"{target}/fact_sessions")
-    write_table(build_customers(staged), f"{target}/dim_customers")
-    write_table(build_traffic(staged), f"{target}/dim_traffic")
-    return fact.select(*FACT_COLUMNS)
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and all marts from the whole raw table; returns the session fact."""
     return refresh_all(raw_events(spark, data_dir), f"{run_dir(spark, 'full_refresh')}/marts")
