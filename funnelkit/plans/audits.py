@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelkit.operators import audits as U
 from funnelkit.operators.cohorts import cart_carryover as cart_carryover_op
 from funnelkit.operators.cohorts import weekly_cohorts as weekly_cohorts_op
-from funnelkit.plans.common import raw_events, sql_key, sql_pct, table_path
+from funnelkit.plans.common import raw_events, read_input, sql_key, sql_pct
 from funnelkit.schemas import EXPORT_SCHEMA
 
 
@@ -66,7 +66,7 @@ GROUP BY ALL HAVING count(*) >= 2"""
 
 def session_param_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard date: events whose session parameter is missing, repeated or conflicting."""
-    export = spark.read.schema(EXPORT_SCHEMA).parquet(table_path(data_dir, "ga_export"))
+    export = read_input(spark, data_dir, "ga_export", EXPORT_SCHEMA)
     return U.session_param_audit(export)
 
 

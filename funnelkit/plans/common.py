@@ -24,6 +24,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """An input table of ``data_dir`` with its declared schema, times handled in UTC."""
+    apply_job_conf(spark)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event table of ``data_dir`` with its declared schema."""
     apply_job_conf(spark)
