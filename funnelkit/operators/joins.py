@@ -26,10 +26,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     row count is within ``max_rows``. Larger sides are returned unhinted, so the
     optimizer falls back to a shuffle join.
     """
-    from funnelkit.session import checkpoint_root
+    from funnelkit.session import reliable_checkpoint
 
-    checkpoint_root(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
+    materialised = reliable_checkpoint(df)
     if materialised.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(materialised)
     return materialised

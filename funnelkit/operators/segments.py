@@ -29,10 +29,9 @@ def global_row_number(df: DataFrame, order_cols: list, partitions: int | None =
     ``order_cols`` must make the order total (end with a unique key) for the numbering
     to be deterministic. Ascending order puts NULLs first.
     """
-    from funnelkit.session import checkpoint_root
+    from funnelkit.session import reliable_checkpoint
 
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n_parts, *order_cols)
@@ -42,7 +41,7 @@ def global_row_number(df: DataFrame, order_cols: list, partitions: int | None =
     )
     # monotonically_increasing_id = (partition index << 33) + position in partition
     ordered = ordered.withColumn("__local", F.col("__local") - F.shiftleft(F.col("__part").cast("bigint"), 33))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = reliable_checkpoint(ordered)
     counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     prior = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

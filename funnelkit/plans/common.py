@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.staging import stage_events
-from funnelkit.session import apply_job_conf, checkpoint_root, new_work_dir
+from funnelkit.session import apply_job_conf, new_work_dir, reliable_checkpoint
 from funnelkit.schemas import FACT_COLUMNS
 from funnelkit.sources.tables import export_csv, read_raw_events, write_table
 
@@ -71,14 +71,19 @@ def refresh_all(raw: DataFrame, target: str) -> DataFrame:
 
 
 def stored_marts(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, Marts]:
-    """Build staging and the marts once into a run folder; the raw table and the stored marts."""
+    """Build the three marts once into a run folder; the raw table and the marts read back.
+
+    Staged events stay a lazy projection of the raw table (checks only aggregate over
+    them), so the raw data is not copied; each mart is computed once and every check
+    reads the stored mart.
+    """
     raw = raw_events(spark, data_dir)
-    target = f"{run_dir(spark, label)}/marts"
-    refresh_all(raw, target)
-    read = spark.read.parquet
-    stored = Marts(read(f"{target}/stg_events"), read(f"{target}/fact_sessions"),
-                   read(f"{target}/dim_customers"), read(f"{target}/dim_traffic"))
-    return raw, stored
+    lazy = marts_of(raw)
+    target = run_dir(spark, label)
+    fact = write_table(lazy.fact, f"{target}/fact_sessions")
+    cust = write_table(lazy.cust, f"{target}/dim_customers")
+    traffic = write_table(lazy.traffic, f"{target}/dim_traffic")
+    return raw, Marts(lazy.staged, fact, cust, traffic)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
@@ -93,8 +98,7 @@ def finish_with_csv(df: DataFrame, label: str) -> DataFrame:
     returning the rows do not compute it twice.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    done = df.checkpoint(eager=True)
+    done = reliable_checkpoint(df)
     export_csv(done.coalesce(1), f"{run_dir(spark, label)}/result_csv")
     return done
 

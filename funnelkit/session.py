@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew splitting,
 # and ANSI arithmetic (division by zero must be guarded explicitly).
@@ -62,6 +63,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, save it to the shared checkpoint folder and cut its lineage.
+
+    The rows are kept (memory, spilling to disk) while the checkpoint is written, so
+    the plan is not evaluated a second time for the checkpoint files. Later reads use
+    the checkpoint files, which survive the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
