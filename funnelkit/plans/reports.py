@@ -18,7 +18,18 @@ from funnelkit.operators.joins import customer_sessions as customer_sessions_op
 from funnelkit.operators.joins import with_traffic
 from funnelkit.operators.segments import ltv_segments as ltv_segments_op
 from funnelkit.operators.segments import threshold_segments
-from funnelkit.plans.common import MARTS_SQL, STAGED_SQL, finish_with_csv, marts, sql_pct, sql_ratio, sql_value_measures
+from funnelkit.operators.cohorts import band_migration
+from funnelkit.plans.common import (
+    MARTS_SQL,
+    STAGED_SQL,
+    finish_with_csv,
+    marts,
+    marts_of,
+    raw_events,
+    sql_pct,
+    sql_ratio,
+    sql_value_measures,
+)
 
 # ----------------------------------------------------------------- funnel reports
 
@@ -507,18 +518,14 @@ def approx_ltv_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quartiles(marts(spark, data_dir).cust)
 
 
-def first_half_cut() -> int:
-    """Last shard date of the 'before' view in the value-band migration."""
-    return 20260315
+# Last property date of the "before" view in the value-band migration.
+FIRST_HALF_END = 20260315
 
 
 def ltv_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between quartiles from the first half of the month to the whole month."""
-    from funnelkit.operators.cohorts import band_migration
-    from funnelkit.plans.common import marts_of, raw_events
-
     raw = raw_events(spark, data_dir)
-    before = ltv_segments_op(marts_of(raw.where(F.col("event_date") <= first_half_cut())).cust)
+    before = ltv_segments_op(marts_of(raw.where(F.col("event_date") <= FIRST_HALF_END)).cust)
     after = ltv_segments_op(marts_of(raw).cust)
     return band_migration(before, after)
 
@@ -528,7 +535,7 @@ cust_all AS (
   SELECT user_pseudo_id AS customer_id, sum(purchase_revenue) AS v FROM staged GROUP BY user_pseudo_id
 ),
 cust_before AS (
-  SELECT user_pseudo_id AS customer_id, sum(purchase_revenue) AS v FROM staged WHERE event_date <= 20260315
+  SELECT user_pseudo_id AS customer_id, sum(purchase_revenue) AS v FROM staged WHERE event_date <= {FIRST_HALF_END}
   GROUP BY user_pseudo_id
 ),
 qa AS (SELECT customer_id, ntile(4) OVER (ORDER BY v, customer_id NULLS FIRST) AS q FROM cust_all),
