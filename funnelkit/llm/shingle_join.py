@@ -9,8 +9,8 @@ Within an index list, relations between sets replace most comparisons. Every set
 list is first compared with the list's leader. Sets that are linked with the leader
 answer for each other, as only components are asked for. For the others, the known
 distances to the leader bound the distance to each other from below, and the entries'
-positions in their sets bound the overlap from above; entries beyond either bound are
-skipped, and the rest is compared exactly.
+positions in their sets bound the overlap from above, as does the number of index tokens
+that two sets share. Pairs beyond any bound are skipped, and the rest is compared exactly.
 """
 
 from __future__ import annotations
@@ -153,6 +153,20 @@ def _may_link(n: str, at: str, m: str, to: str) -> str:
     return f"{OF} * least({n}, {m}) >= {SHARED} * greatest({n}, {m}) AND {OF + SHARED} * {overlap} >= {SHARED} * ({n} + {m})"
 
 
+def _index_tokens(led: DataFrame) -> DataFrame:
+    """For each document its set's size ``n`` and those of its index tokens that others share."""
+    members = led.select("token", "doc", "n").union(led.select("token", F.col("leader").alias("doc"), F.col("leader_n").alias("n")).distinct())
+    return members.groupBy("doc").agg(F.first("n").alias("n"), F.collect_list("token").alias("tokens"))
+
+
+def _plausible(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The pairs that share enough index tokens to be similar even if all later tokens were common."""
+    u, v = (indexed.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("tokens").alias(f"t_{c}")) for c in "uv")
+    later = F.ceil(F.lit(SHARED) * F.greatest("n_u", "n_v") / F.lit(OF)) - 1
+    enough = (OF + SHARED) * (F.size(F.array_intersect("t_u", "t_v")) + later) >= SHARED * (F.col("n_u") + F.col("n_v"))
+    return pairs.join(u, "u").join(v, "v").where(enough).select("u", "v")
+
+
 def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Whole token sets ``doc``, ``tokens`` of the documents in ``pairs``, and of few others.
 
@@ -212,8 +226,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     led = entries.select("*", F.first(F.struct("doc", "n", "at")).over(in_list).alias("leader")).where("leader.doc <> doc")
     led = stored(led.select("token", "doc", "n", "at", F.col("leader.doc").alias("leader"), F.col("leader.n").alias("leader_n"), F.col("leader.at").alias("leader_at")), "lists")
 
+    indexed = stored(_index_tokens(led), "index-tokens")
+
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs.distinct(), f"{name}-pairs")
+        pairs = stored(_plausible(pairs.distinct(), indexed), f"{name}-pairs")
         return stored(_distances(pairs, stored(_sets_of(named, pairs), f"{name}-sets")), name)
 
     near = led.where(_may_link("n", "at", "leader_n", "leader_at"))
