@@ -5,8 +5,8 @@ that all sets agree on. So each set is entered in the index lists of its first f
 only, with very frequent tokens ordered last, which keeps passages that many documents
 share out of the index.
 
-Within an index list, relations between sets replace most comparisons. Every set of a
-list is first compared with the list's leader. Sets that are linked with the leader
+Within an index list, relations between sets replace most comparisons. In a few turns,
+every set is compared with a leader of its lists. Sets that are linked with the leader
 answer for each other, as only components are asked for. For the others, the known
 distances to the leader bound the distance to each other from below, and the entries'
 positions in their sets bound the overlap from above, as does the number of index tokens
@@ -31,7 +31,9 @@ WORDS = 5
 #: Similarity as a fraction, so that borderline pairs are decided in whole numbers.
 SHARED, OF = 80, 100
 #: A token with at least this share of all shingles is ordered last; there are at most so many of them.
-MOST_FREQUENT = 1 << 20
+MOST_FREQUENT = 1 << 22
+#: How often each document is compared with a leader before all pairs left in a list are.
+LEADER_TURNS = 2
 #: Bits of the bitmap that picks the documents to compare.
 PICK_BITS = 1 << 22
 
@@ -105,7 +107,7 @@ def _frequent_tokens(profile: DataFrame) -> np.ndarray:
     total = profile.where("token IS NULL").agg(F.sum("n")).first()[0] or 0
     often = profile.where("token IS NOT NULL").groupBy("token").agg(F.sum("n").alias("n"))
     # Counts of different tokens add up to the total, so this filter bounds how many pass.
-    kept = often.where(F.col("n") >= F.lit(max(3.0, total / (2 * MOST_FREQUENT)))).select("token").toArrow()
+    kept = often.where(F.col("n") >= F.lit(max(4.0, total / (2 * MOST_FREQUENT)))).select("token").toArrow()
     return np.sort(kept.column(0).to_numpy().view(np.uint64))
 
 
@@ -232,28 +234,45 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = stored(_plausible(pairs.distinct(), indexed), f"{name}-pairs")
         return stored(_distances(pairs, stored(_sets_of(named, pairs), f"{name}-sets")), name)
 
-    near = led.where(_may_link("n", "at", "leader_n", "leader_at"))
-    to_leader = compared(near.select(F.col("leader").alias("u"), F.col("doc").alias("v")), "to-leader")
-
     groups = profile.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_hash").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    copies = profile.where("doc_id IS NOT NULL").join(groups, "set_hash").select("u", F.col("doc_id").alias("v"))
-    links = copies.union(to_leader.where("linked").select("u", "v"))
-    found = stored(connected_components(links), "components-by-leader")
-
-    beside = compared(_beside_leaders(led, to_leader, found), "beside-leaders")
-    links = beside.where("linked").select("u", "v")
-    found = connected_components(found.select(F.col("node").alias("u"), F.col("component_id").alias("v")).union(links))
+    links = profile.where("doc_id IS NOT NULL").join(groups, "set_hash").select("u", F.col("doc_id").alias("v"))
+    found, told = None, None
+    for turn in range(LEADER_TURNS):
+        met = compared(_with_leader(led, found), f"leaders-{turn}")
+        told = told or met
+        links = links.union(met.where("linked").select("u", "v"))
+        found = stored(connected_components(links), f"components-{turn}")
+        links = found.select(F.col("node").alias("u"), F.col("component_id").alias("v"))
+
+    rest = compared(_beside_leaders(led, told, found), "beside-leaders")
+    found = connected_components(links.union(rest.where("linked").select("u", "v")))
     return profile.where("token IS NULL").join(found, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _beside_leaders(led: DataFrame, to_leader: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs within a list that are in different components and that no bound rules out."""
-    members = led.join(to_leader.select(F.col("u").alias("leader"), F.col("v").alias("doc"), "d"), ["leader", "doc"], "left")
-    members = members.join(found.select(F.col("node").alias("doc"), "component_id"), "doc", "left")
-    members = members.select("token", "doc", "n", "at", F.coalesce("component_id", "doc").alias("c"), "d")
+def _component(of: str, found: DataFrame) -> DataFrame:
+    """The components so far, to be joined with the document column ``of``."""
+    return found.select(F.col("node").alias(of), F.col("component_id").alias(f"{of}_c"))
+
+
+def _with_leader(led: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Each document with the smallest leader of its lists that is not in its component yet."""
+    near = led.where(_may_link("n", "at", "leader_n", "leader_at")).select("doc", "leader").distinct()
+    if found is not None:
+        near = near.join(_component("doc", found), "doc", "left").join(_component("leader", found), "leader", "left")
+        near = near.where(F.coalesce("doc_c", "doc") != F.coalesce("leader_c", "leader"))
+    return near.groupBy("doc").agg(F.min("leader").alias("u")).select("u", F.col("doc").alias("v"))
+
+
+def _beside_leaders(led: DataFrame, told: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs within a list that are in different components and that no bound rules out.
+
+    ``told`` holds each document's distance to the leader that it met first.
+    """
+    members = led.select("token", "doc", "n", "at").union(led.select("token", F.col("leader").alias("doc"), F.col("leader_n").alias("n"), F.col("leader_at").alias("at")).distinct())
+    members = members.join(_component("doc", found), "doc", "left").withColumn("c", F.coalesce("doc_c", "doc"))
     mixed = members.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
-    members = members.join(mixed, "token", "left_semi")
+    members = members.join(mixed, "token", "left_semi").join(told.select(F.col("v").alias("doc"), F.col("u").alias("by"), "d"), "doc", "left")
     a, b = members.alias("a"), members.alias("b")
     apart = F.expr("a.doc < b.doc AND a.c <> b.c AND " + _may_link("a.n", "a.at", "b.n", "b.at"))
-    near = F.expr(f"a.d IS NULL OR b.d IS NULL OR abs(a.d - b.d) <= {1 - SHARED / OF} + 1e-9")
+    near = F.expr(f"coalesce(a.by <> b.by OR abs(a.d - b.d) <= {1 - SHARED / OF} + 1e-9, true)")
     return a.join(b, (F.col("a.token") == F.col("b.token")) & apart & near).select(F.col("a.doc").alias("u"), F.col("b.doc").alias("v"))

@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from funnelkit.session import new_work_dir
 
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_000_000
 #: Words in contexts and transitions are those with at least this share of all training words.
 FREQUENT = 1 << 14
 #: A context with its next word is told apart from at least this share of all training words on.
@@ -216,9 +216,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     folder = new_work_dir(spark, "suffix-tree")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    _chunks(rows).write.parquet(f"{folder}/chunks")
+    _chunks(rows).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    _word_counts(chunks).write.parquet(f"{folder}/words")
+    _word_counts(chunks).write.option("compression", "zstd").parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
     once = words.where("first AND total > 0")
