@@ -19,26 +19,16 @@ from funnelkit.schemas import FUNNEL_STAGES, MONEY_SUM_TYPE, STAGE_FLAGS
 
 
 def funnel_counts(fact: DataFrame) -> DataFrame:
-    """Distinct sessions at each of the five stages (non-NULL ids only)."""
-    def distinct_at(flag):
-        return F.count_distinct(F.when(F.col(flag) == 1, F.col("session_id")))
-
-    return fact.agg(
-        distinct_at("is_session_start").alias("sessions"),
-        distinct_at("is_view_item").alias("viewed_item"),
-        distinct_at("is_add_to_cart").alias("added_to_cart"),
-        distinct_at("is_begin_checkout").alias("began_checkout"),
-        distinct_at("is_purchase").alias("purchased"),
-    )
+    """Sessions at each of the five stages; the row of events without a session id is none."""
+    names = ("sessions", "viewed_item", "added_to_cart", "began_checkout", "purchased")
+    known = F.col("session_id").isNotNull()
+    return fact.agg(*(F.count_if(known & (F.col(flag) == 1)).alias(name) for flag, name in zip(STAGE_FLAGS, names)))
 
 
 def conversion_by_source(fact: DataFrame, traffic: DataFrame) -> DataFrame:
     """Sessions, purchases and a four-place conversion fraction per source, best first."""
-    joined = with_traffic(fact, traffic)
-    out = joined.groupBy("traffic_source").agg(
-        F.count_distinct("session_id").alias("total_sessions"),
-        F.sum("is_purchase").alias("purchases"),
-    )
+    per_channel = fact.groupBy("traffic_sk").agg(F.count("session_id").alias("n"), F.sum("is_purchase").alias("bought"))
+    out = with_traffic(per_channel, traffic).groupBy("traffic_source").agg(F.sum("n").alias("total_sessions"), F.sum("bought").alias("purchases"))
     out = out.withColumn("cvr", exact_ratio("purchases", "total_sessions", places=4))
     return out.orderBy(F.col("cvr").desc_nulls_last(), F.col("traffic_source").asc_nulls_first())
 

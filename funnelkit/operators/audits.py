@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.cleaning import normalize_medium, normalize_source, traffic_key
 from funnelkit.functions.params import session_param_stats
-from funnelkit.operators.joins import bounded_broadcast
 from funnelkit.schemas import MONEY_SUM_TYPE, RAW_COLUMNS
 
 
@@ -44,7 +43,7 @@ def load_marks(raw: DataFrame, load_col: str = "load_id", time_col: str = "event
 
 def late_rows_report(raw: DataFrame) -> DataFrame:
     """Per load, rows a strict high-water-mark load would drop: late, equal-time, NULL-time."""
-    marks = bounded_broadcast(load_marks(raw))
+    marks = load_marks(raw)
     rows = raw.select("load_id", "event_time").join(marks.select("load_id", "mark"), "load_id")
     counts = rows.groupBy("load_id").agg(
         F.count_if(F.col("event_time") < F.col("mark")).alias("late_rows"),
@@ -101,17 +100,19 @@ def session_collisions(raw: DataFrame) -> DataFrame:
 
 def dataset_profile(raw: DataFrame) -> DataFrame:
     """Period, events, distinct sessions and users, purchase events and revenue."""
-    return raw.agg(
+    profile = raw.agg(
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("user_pseudo_id").alias("users"),
         F.count_if(F.col("event_name") == "purchase").alias("purchase_events"),
         F.sum("purchase_revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
     )
+    # Each id is made distinct on its own; several distinct counts at once would multiply every event.
+    for column, name in (("session_id", "sessions"), ("user_pseudo_id", "users")):
+        profile = profile.crossJoin(raw.select(column).distinct().agg(F.count(column).alias(name)))
+    return profile.select("first_date", "last_date", "first_time", "last_time", "events", "sessions", "users", "purchase_events", "revenue")
 
 
 def approx_dataset_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

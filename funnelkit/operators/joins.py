@@ -1,7 +1,7 @@
 """Joins between the marts, written to stay safe when one key is very hot.
 
-* Dimension lookups broadcast the dimension only after its size was measured
-  (``bounded_broadcast``); beyond the bound Spark plans a shuffle join instead.
+* Dimension lookups are plain joins: adaptive execution broadcasts a dimension whose
+  measured size allows it and splits skewed partitions otherwise.
 * Customer-level reports first aggregate sessions per customer, then join one row
   to one row, so a customer owning a large share of all sessions never becomes a
   single oversized join partition.
@@ -14,32 +14,10 @@ from pyspark.sql import functions as F
 
 from funnelkit.schemas import STAGE_FLAGS
 
-# Rows a dimension may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a small side once and broadcast it if it really is small.
-
-    The side is checkpointed to the shared checkpoint folder (computed once, lineage
-    cut, and its exact row count known), then hinted for broadcast only when its
-    row count is within ``max_rows``. Larger sides are returned unhinted, so the
-    optimizer falls back to a shuffle join.
-    """
-    from funnelkit.session import reliable_checkpoint
-
-    materialised = reliable_checkpoint(df)
-    if materialised.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
-
-
 def with_traffic(fact: DataFrame, traffic: DataFrame, how: str = "inner") -> DataFrame:
     """Sessions with their traffic source and medium (join on ``traffic_sk``)."""
-    dim = bounded_broadcast(traffic)
-    joined = fact.join(dim, fact["traffic_sk"] == dim["traffic_sk"], how)
-    extra = [dim[c] for c in dim.columns if c != "traffic_sk"]
-    return joined.select(*[fact[c] for c in fact.columns], *extra)
+    dim = traffic.withColumnRenamed("traffic_sk", "_dim_key")
+    return fact.join(dim, F.col("traffic_sk") == F.col("_dim_key"), how).drop("_dim_key")
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

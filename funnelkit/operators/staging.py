@@ -11,26 +11,6 @@ from funnelkit.schemas import FUNNEL_STAGES, RAW_COLUMNS
 PLACEHOLDER_COLUMNS = ("device_category", "operating_system", "country", "city")
 
 
-def keep_events(df: DataFrame, names=FUNNEL_STAGES, column: str = "event_name") -> DataFrame:
-    """Rows whose event name is exactly one of ``names`` (pushed down to the scan)."""
-    return df.filter(F.col(column).isin(*names))
-
-
-def null_placeholders(df: DataFrame, cols=PLACEHOLDER_COLUMNS) -> DataFrame:
-    """Turn ``(not set)`` into NULL in the given columns only."""
-    return df.withColumns({c: clean_placeholder(c) for c in cols})
-
-
-def fill_measures(df: DataFrame) -> DataFrame:
-    """Missing revenue and quantity become 0."""
-    return df.withColumns(
-        {
-            "purchase_revenue": F.coalesce(F.col("purchase_revenue"), F.lit(0).cast("decimal(18,2)")),
-            "total_item_quantity": F.coalesce(F.col("total_item_quantity"), F.lit(0)),
-        }
-    )
-
-
 def stage_events(raw: DataFrame) -> DataFrame:
     """Cleaned events with the 13 raw columns, one output row per input row.
 

@@ -39,15 +39,6 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.funnel_counts(marts(spark, data_dir).fact)
 
 
-FUNNEL_COUNTS_SQL = MARTS_SQL + """
-SELECT count(DISTINCT CASE WHEN is_session_start = 1 THEN session_id END) AS sessions,
-  count(DISTINCT CASE WHEN is_view_item = 1 THEN session_id END) AS viewed_item,
-  count(DISTINCT CASE WHEN is_add_to_cart = 1 THEN session_id END) AS added_to_cart,
-  count(DISTINCT CASE WHEN is_begin_checkout = 1 THEN session_id END) AS began_checkout,
-  count(DISTINCT CASE WHEN is_purchase = 1 THEN session_id END) AS purchased
-FROM fact"""
-
-
 def checkout_without_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that began checkout without any add-to-cart event."""
     return A.skipped_stage(marts(spark, data_dir).fact)
@@ -188,13 +179,6 @@ def conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_with_csv(A.conversion_by_source(m.fact, m.traffic), "conversion_by_source")
 
 
-CONVERSION_BY_SOURCE_SQL = MARTS_SQL + f"""
-SELECT t.traffic_source, count(DISTINCT f.session_id) AS total_sessions, CAST(sum(f.is_purchase) AS BIGINT) AS purchases,
-  {sql_ratio('sum(f.is_purchase)', 'count(DISTINCT f.session_id)', places=4)} AS cvr
-FROM fact f JOIN traffic t ON f.traffic_sk = t.traffic_sk
-GROUP BY t.traffic_source"""
-
-
 def channel_device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel per source, medium and device, most sessions first; also written as CSV."""
     m = marts(spark, data_dir)

@@ -16,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
 
@@ -40,7 +39,6 @@ def build_session(master: str | None = None, app_name: str = "funnelkit", shuffl
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on (safe on a running session)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

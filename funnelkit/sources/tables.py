@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from funnelkit.schemas import RAW_COLUMNS, RAW_LOAD_SCHEMA
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A stored table, with an explicit schema when given (never inferred from data)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """The raw event table: the 13 raw columns plus the ``load_id`` that delivered each row."""
     return spark.read.schema(RAW_LOAD_SCHEMA).parquet(path)
@@ -21,7 +15,7 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Replace a table completely and return it read back from storage."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,8 +65,3 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def with_load(df: DataFrame, load_id: int) -> DataFrame:
-    """Tag rows with the load that delivers them."""
-    return df.withColumn("load_id", F.lit(load_id).cast("bigint"))

@@ -5,7 +5,7 @@ order of arrival; each micro-batch is applied with ``foreachBatch``:
 
 * rows are staged under the micro-batch id with dynamic partition overwrite, so a
   micro-batch replayed after a restart replaces its own rows instead of adding them;
-* touched keys are recomputed from all their staged rows and upserted by key;
+* sessions are kept as one part for each micro-batch and merged when read;
 * progress lives in the stream checkpoint, and applied batch ids in a ledger.
 
 Late and equal-time rows are kept: the stream tracks files, not a time mark.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.analyses import funnel_summary
 from funnelkit.operators.audits import stream_style_counts
-from funnelkit.operators.incremental import SessionStore, read_if_exists, write_partitions
+from funnelkit.operators.incremental import SessionStore, write_partitions
 from funnelkit.schemas import RAW_COLUMNS, RAW_LOAD_SCHEMA
 
 
@@ -58,8 +58,7 @@ def stream_refresh(spark: SparkSession, source: str, target: str, checkpoint: st
         store.apply_batch(batch, int(epoch))
 
     _run(raw_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    if read_if_exists(spark, store.staged_path) is not None:
-        store.rebuild_dimensions()
+    store.rebuild_dimensions()
     return store.fact()
 
 

@@ -14,12 +14,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators import analyses as A
+from funnelkit.operators import incremental
 from funnelkit.operators import quality as Q
 from funnelkit.operators.incremental import SessionStore, keyed_replace_batch, stage_after_mark
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.segments import ltv_segments
 from funnelkit.operators.staging import stage_events
+from funnelkit.plans import loads
 from funnelkit.schemas import RAW_COLUMNS, RAW_LOAD_SCHEMA
+from funnelkit.sources.extracts import parse_extract_lines
+from funnelkit.sources.tables import write_table
 
 D = dt.datetime(2020, 11, 1)
 
@@ -123,9 +127,9 @@ def test_checkout_without_cart_and_quality(spark, raw, marts):
     report = {(r.check_name, r.table, r.note): r for r in Q.quality_report(raw, fact, cust, traffic, "now").collect()}
     assert len(report) == 24
     statuses = {k: r.status for k, r in report.items()}
-    assert statuses[("funnel_logic", "fact_sessions", "Sessions with purchase but no begin_checkout")] == "WARN"
-    assert statuses[("revenue_sanity", "fact_sessions", "Rows with negative session_revenue")] == "FAIL"
-    assert statuses[("revenue_sanity", "fact_sessions", "Revenue > 0 but is_purchase = 0 (possible data anomaly)")] == "WARN"
+    assert statuses[("funnel_logic", "fact_sessions", "1 of 2 purchasing sessions never began a checkout")] == "WARN"
+    assert statuses[("revenue_sanity", "fact_sessions", "refunds exceed sales in these sessions")] == "FAIL"
+    assert statuses[("revenue_sanity", "fact_sessions", "income in sessions that bought nothing")] == "WARN"
     null_rows = [r for (c, tb, n), r in report.items() if c == "null_rate" and tb == "fact_sessions" and "session_id" in n]
     assert null_rows[0].status == "FAIL"
     pk = [r for (c, tb, n), r in report.items() if c == "pk_uniqueness" and tb == "fact_sessions"][0]
@@ -159,7 +163,7 @@ def test_high_water_mark_and_keyed_replace(spark, raw, tmp_path):
 
 
 def test_incremental_equals_full_and_replay_is_noop(spark, raw, marts, tmp_path):
-    store = SessionStore(spark, str(tmp_path / "store"), buckets=4)
+    store = SessionStore(spark, str(tmp_path / "store"))
     for b in (1, 2):
         assert store.apply_batch(raw.where(F.col("load_id") == b), b)
     assert not store.apply_batch(raw.where(F.col("load_id") == 2), 2)
@@ -179,3 +183,77 @@ def test_top_customers_small_k(marts):
 
 def test_raw_columns_order():
     assert RAW_COLUMNS[0] == "event_date" and RAW_COLUMNS[-1] == "total_item_quantity" and len(RAW_COLUMNS) == 13
+
+
+def test_stage_and_source_counts(marts):
+    fact, traffic = marts[1], marts[3]
+    assert tuple(A.funnel_counts(fact).first()) == (3, 4, 1, 2, 2)
+    found = {r.traffic_source: (r.total_sessions, r.purchases) for r in A.conversion_by_source(fact, traffic).collect()}
+    assert sum(n for n, _ in found.values()) == 5 and sum(p for _, p in found.values()) == 2
+
+
+def test_a_stop_between_any_two_steps_loses_nothing(spark, raw, marts, tmp_path, monkeypatch):
+    """A batch that stops after storing events, or after storing sessions, is applied anew."""
+    store = SessionStore(spark, str(tmp_path / "stopped"))
+    assert store.fact().count() == store.staged().count() == 0
+    first, second = (raw.where(F.col("load_id") == b) for b in (1, 2))
+    store.apply_batch(first, 1)
+    before = sorted(map(tuple, store.fact().collect()), key=str)
+    write = incremental.write_partitions
+    for steps in (1, 2):
+        done = []
+
+        def stops(df, path, by):
+            if len(done) == steps:
+                raise RuntimeError("stopped")
+            write(df, path, by)
+            done.append(path)
+            if len(done) == 2:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(incremental, "write_partitions", stops)
+        with pytest.raises(RuntimeError):
+            store.apply_batch(second, 2)
+        assert sorted(map(tuple, store.fact().collect()), key=str) == before
+    monkeypatch.setattr(incremental, "write_partitions", write)
+    assert store.apply_batch(second, 2)
+    assert sorted(map(tuple, store.fact().collect()), key=str) == sorted(map(tuple, marts[1].collect()), key=str)
+
+
+@pytest.mark.parametrize("job", [loads.high_water_mark_staging, loads.keyed_replace_staging, loads.incremental_refresh])
+def test_load_jobs_on_an_empty_raw_table(spark, raw, tmp_path, job):
+    raw.limit(0).write.parquet(str(tmp_path / "raw_events.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_csv_round_trip_keeps_every_value(spark, raw, tmp_path):
+    """Line breaks, quotes, commas and empty text are made up for the test."""
+    odd = F.element_at(F.array(*map(F.lit, ("two\nlines", 'a "quoted" word', "one, two", "", " blank "))), (F.col("session_id") / 100).cast("int"))
+    events = raw.withColumn("city", odd).where("session_id <= 500")
+    events.write.parquet(str(tmp_path / "raw_events.parquet"))
+    got = loads.export_raw_csv(spark, str(tmp_path))
+    assert sorted(map(str, got.collect())) == sorted(map(str, events.select(*RAW_COLUMNS).collect()))
+
+
+def test_extract_lines_that_a_cast_would_change_are_rejected(spark):
+    """Extract lines made up for the test: each second line differs from a good one in one field."""
+    good = '20260301,2026-03-01 05:03:10 UTC,purchase,u1,5,desktop,Windows,Canada,"Qu\u00e9bec, QC",google,organic,12.50,1'
+    header = ",".join(RAW_COLUMNS)
+    files = {
+        "good": (header, good),
+        "short header": ("event_date,event_time", good),
+        "three decimals": (header, good.replace("12.50", "1.005")),
+        "blank in a number": (header, good.replace(",5,", ", 5 ,")),
+    }
+    lines = [(name, i + 1, line) for name, pair in files.items() for i, line in enumerate(pair)]
+    rows, rejected = parse_extract_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert [(r.file_name, str(r.purchase_revenue)) for r in rows.collect()] == [("good", "12.50")]
+    assert {r.file_name: r.first_bad_line for r in rejected.collect()} == {"short header": 1, "three decimals": 2, "blank in a number": 2}
+
+
+def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
+    path = str(tmp_path / "parts")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    write_table(spark.range(4).withColumn("p", F.col("id") % 4), path, ["p"])
+    assert write_table(spark.range(1).withColumn("p", F.lit(9)), path, ["p"]).count() == 1
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before

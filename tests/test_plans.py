@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from funnelkit.operators import analyses as A
 from funnelkit.operators.segments import ltv_segments
 from funnelkit.plans import reports
-from funnelkit.plans.common import marts, table_path
+from funnelkit.operators.audits import dataset_profile
+from funnelkit.plans.common import marts, raw_events, table_path
 from funnelkit.sources.export import flatten_export, read_export
 
 
@@ -49,13 +50,19 @@ def test_quartiles_use_range_partitioning_not_one_task(spark, sf001):
     # The numbered customers come from a checkpoint that was range partitioned; the only
     # un-partitioned window runs over per-partition counts.
     assert "LogicalRDD" in plan
-    assert seg.rdd.getNumPartitions() >= 1
 
 
-def test_dimension_join_is_broadcast(spark, sf001):
+def test_planning_a_channel_report_runs_no_job(spark, sf001):
     m = marts(spark, sf001)
-    plan = plan_of(A.channel_conversion(m.fact, m.traffic))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    spark.sparkContext.setJobGroup("planning", "planning")
+    A.channel_conversion(m.fact, m.traffic)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_counts_do_not_multiply_rows(spark, sf001):
+    m = marts(spark, sf001)
+    for report in (A.funnel_counts(m.fact), dataset_profile(raw_events(spark, sf001))):
+        assert "Expand" not in plan_of(report)
 
 
 def test_country_value_joins_one_row_per_customer(spark, sf001):
