@@ -53,8 +53,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page into web archives, read them back and report each capture."""
     folder = f"{new_work_dir(spark, 'archives')}/warc"
     warc.write_archives(read(spark, data_dir, "pages"), folder)
-    told = warc.payloads(warc.assemble_captures(warc.read_archives(spark, folder)))
-    return told.withColumnRenamed("capture_id", "page_id")
+    records = warc.measure_payloads(warc.read_archives(spark, folder))
+    return warc.describe_captures(warc.assemble_captures(records)).withColumnRenamed("capture_id", "page_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

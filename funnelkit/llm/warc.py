@@ -119,25 +119,35 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     beside = records.where("concurrent_to IS NOT NULL AND record_type IN ('request', 'metadata')").groupBy(F.col("concurrent_to").alias("_of"))
     beside = beside.agg(*(F.min(F.when(F.col("record_type") == kind, nested)).alias(kind) for kind in ("request", "metadata")))
     captures = records.where("record_type IN ('response', 'revisit')").select(F.struct(*(c for c in records.columns if c != "concurrent_to")).alias("capture"))
-    return captures.join(beside, F.col("capture.record_id") == F.col("_of"), "left").drop("_of")
+    # Building the hash table from the small side spares sorting the payloads.
+    return captures.join(beside.hint("shuffle_hash"), F.col("capture.record_id") == F.col("_of"), "left").drop("_of")
 
 
-def payloads(captures: DataFrame) -> DataFrame:
-    """Capture id, payload size and digest, record type and the id of the capture referred to.
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """Records with ``payload_bytes`` and ``payload_digest`` in place of the blocks of captures.
 
     Stored payloads are measured and hashed anew; a revisit's are those its headers state.
+    Assembling measured records moves no payload between tasks.
     """
-    http = F.col("capture.block")
     text = lambda value: F.decode(value, "ISO-8859-1")
-    id_in = lambda record: F.regexp_extract(record, r"^urn:capture:(-?\d+):", 1).cast("long")
-    stored = F.col("capture.record_type") == "response"
-    head = F.substring_index(text(F.substring(http, 1, 4096)), BETWEEN_RECORDS, 1)
-    body = F.substring(http, F.length(head) + 5, F.octet_length(http))
-    said = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d+)", 1).cast("long")
+    stored = F.col("record_type") == "response"
+    head = F.substring_index(text(F.substring("block", 1, 4096)), BETWEEN_RECORDS, 1)
+    body = F.substring(F.col("block"), F.length(head) + 5, F.octet_length("block"))
+    said = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long")
+    measures = {
+        "payload_bytes": F.when(stored, F.octet_length(body).cast("long")).when(F.col("record_type") == "revisit", said),
+        "payload_digest": F.when(stored, F.sha2(body, 256)).otherwise(F.substring_index("payload_digest", ":", -1)),
+        "block": F.when(~F.col("record_type").isin("response", "revisit"), F.col("block")),
+    }
+    return records.withColumns(measures)
+
+
+def describe_captures(captures: DataFrame) -> DataFrame:
+    """``capture_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` (a capture id) of measured captures."""
     return captures.select(
-        F.regexp_extract(text(F.col("metadata.block")), r"captureId: (-?\d+)", 1).cast("long").alias("capture_id"),
-        F.when(stored, F.octet_length(body).cast("long")).otherwise(said).alias("payload_bytes"),
-        F.when(stored, F.sha2(body, 256)).otherwise(F.substring_index(F.col("capture.payload_digest"), ":", -1)).alias("payload_digest"),
-        F.col("capture.record_type").alias("record_type"),
-        id_in(F.col("capture.refers_to")).alias("refers_to"),
+        F.regexp_extract(F.decode("metadata.block", "UTF-8"), r"captureId: (-?\d+)", 1).cast("long").alias("capture_id"),
+        "capture.payload_bytes",
+        "capture.payload_digest",
+        "capture.record_type",
+        F.regexp_extract("capture.refers_to", r"^urn:capture:(-?\d+):", 1).cast("long").alias("refers_to"),
     )
