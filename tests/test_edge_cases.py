@@ -257,3 +257,11 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
     write_table(spark.range(4).withColumn("p", F.col("id") % 4), path, ["p"])
     assert write_table(spark.range(1).withColumn("p", F.lit(9)), path, ["p"]).count() == 1
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_quality_report_reads_each_table_once(spark, marts, raw, tmp_path):
+    names = ("raw", "fact", "customers", "traffic")
+    stored = [write_table(df, str(tmp_path / name)) for name, df in zip(names, (raw, *marts[1:]))]
+    plan = Q.quality_report(*stored, "now")._jdf.queryExecution().sparkPlan().toString()
+    # One scan for each table's counts, and two for each of the two orphan joins.
+    assert plan.count("FileScan") == 8
