@@ -79,13 +79,14 @@ def _customers_with_sessions(cust: DataFrame, fact: DataFrame) -> DataFrame:
     return cust.join(sessions_per_customer(fact), "customer_id", "left")
 
 
-def country_value(cust: DataFrame, fact: DataFrame) -> DataFrame:
+def country_value(cust: DataFrame, fact: DataFrame, weight: str = "session") -> DataFrame:
     """Funnel, revenue, order value and average customer value per main country.
 
     Averages run over customers left-joined to their sessions, so a customer weighs
-    once per session (once if it has none). Highest revenue first, NULL last.
+    once per session (once if it has none), or always once with ``weight='customer'``.
+    Highest revenue first, NULL last.
     """
-    out = value_measures(_customers_with_sessions(cust, fact), ["main_country"])
+    out = value_measures(_customers_with_sessions(cust, fact), ["main_country"], weight)
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("main_country").asc_nulls_first())
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.ratios import pct
 from funnelkit.operators.analyses import slice_measures
-from funnelkit.operators.funnel import with_conversion
-from funnelkit.operators.marts import build_sessions
+from funnelkit.operators.funnel import grouped_funnel, with_conversion
+from funnelkit.operators.joins import with_traffic
+from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.schemas import MONEY_SUM_TYPE
 
 # Property time is UTC-5; property dates are event times shifted by this many hours.
@@ -133,12 +134,13 @@ _STAGES = (
 
 
 def slice_funnel(staged: DataFrame, start_date: int | None = None, end_date: int | None = None,
-                 device: str | None = None, **filters) -> DataFrame:
-    """Funnel measures for a period and optional session filters.
+                 device: str | None = None, by: list[str] | None = None, **filters) -> DataFrame:
+    """Funnel measures for a period, in one row or grouped by session attributes.
 
     Sessions are built from the period's events only (the date filter reaches the
-    scan), then filtered on session attributes such as ``device`` or any fact column
-    given in ``filters``.
+    scan). ``device``, ``filters`` and ``by`` apply to sessions; they may name any
+    column of the fact, ``traffic_source``, ``traffic_medium`` and ``main_country``.
+    A session's country is that of its customer over all of ``staged``.
     """
     ev = staged
     if start_date is not None:
@@ -147,7 +149,12 @@ def slice_funnel(staged: DataFrame, start_date: int | None = None, end_date: int
         ev = ev.where(F.col("event_date") <= F.lit(end_date))
     fact = build_sessions(ev)
     if device is not None:
-        fact = fact.where(F.col("device_category") == F.lit(device))
+        filters["device_category"] = device
+    named = {*filters, *(by or [])}
+    if named & {"traffic_source", "traffic_medium"}:
+        fact = with_traffic(fact, build_traffic(staged))
+    if "main_country" in named:
+        fact = fact.join(build_customers(staged).select("customer_id", "main_country"), "customer_id", "left")
     for col, value in filters.items():
         fact = fact.where(F.col(col) == F.lit(value))
-    return slice_measures(fact)
+    return grouped_funnel(fact, by) if by else slice_measures(fact)

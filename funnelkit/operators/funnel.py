@@ -43,15 +43,18 @@ def grouped_funnel(fact: DataFrame, keys: list) -> DataFrame:
     )
 
 
-def value_measures(joined: DataFrame, keys: list) -> DataFrame:
+def value_measures(joined: DataFrame, keys: list, weight: str = "session") -> DataFrame:
     """Customer-value measures per group over customers left-joined to sessions.
 
     ``joined`` is one row per customer holding that customer's pre-aggregated
     sessions (``rows``, ``sessions``, summed flags and revenue; NULL when the
     customer has none). Each customer weighs once per joined session row, or once if
-    it has none, exactly as averaging over the row-level left join would.
+    it has none, exactly as averaging over the row-level left join would. With
+    ``weight='customer'`` every customer weighs once.
     """
-    weight = F.coalesce(F.col("rows"), F.lit(1))
+    if weight not in ("session", "customer"):
+        raise ValueError("weight must be 'session' or 'customer'")
+    weight = F.coalesce(F.col("rows"), F.lit(1)) if weight == "session" else F.lit(1)
     out = joined.groupBy(*keys).agg(
         F.sum(F.col("lifetime_value") * weight).alias("_ltv_sum"),
         F.sum(F.col("total_orders") * weight).alias("_orders_sum"),
