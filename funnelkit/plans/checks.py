@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import quality as Q
-from funnelkit.plans.common import MARTS_SQL, finish_with_csv, marts, stored_marts
+from funnelkit.plans.common import MARTS_SQL, finish_with_csv, marts, refresh_all, run_dir, stored_marts, table_path
+from funnelkit.session import apply_job_conf
+from funnelkit.sources.export import flatten_export, read_export
+from funnelkit.sources.tables import export_csv, write_table
 
 # Fixed run time stamped on reports produced by the standard jobs; pass your own
 # to :func:`funnelkit.operators.quality.quality_report` for scheduled runs.
@@ -96,3 +99,19 @@ t AS (
 SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures,
   CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
 FROM t ORDER BY i"""
+
+
+def export_to_marts(spark: SparkSession, data_dir: str, start: str = "20260301", end: str = "20260330", run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """From the nested export to tested marts; returns the session fact.
+
+    Writes the raw table, staged events, the three marts, the schema tests' results and
+    the quality report (as CSV). Failed checks are reported and withhold no rows.
+    """
+    target = run_dir(spark, "export_to_marts")
+    apply_job_conf(spark)
+    raw = write_table(flatten_export(read_export(spark, table_path(data_dir, "ga_export"), start, end)), f"{target}/raw_events")
+    fact = refresh_all(raw, target)
+    staged, cust, traffic = (spark.read.parquet(f"{target}/{name}") for name in ("stg_events", "dim_customers", "dim_traffic"))
+    write_table(Q.schema_tests({"stg_events": staged, "fact_sessions": fact, "dim_customers": cust, "dim_traffic": traffic}), f"{target}/schema_tests")
+    export_csv(Q.quality_report(raw, fact, cust, traffic, run_at).coalesce(1), f"{target}/quality_report_csv")
+    return fact

@@ -10,9 +10,12 @@ import pytest
 from funnelkit.operators import behaviour
 from funnelkit.operators.analyses import country_value
 from funnelkit.operators.cohorts import slice_funnel
+from funnelkit.operators.marts import build_sessions
 from funnelkit.operators.orders import build_orders
 from funnelkit.operators.staging import stage_events
+from funnelkit.plans import checks, loads
 from funnelkit.schemas import EXPORT_SCHEMA, RAW_SCHEMA
+from tests.conftest import normalise
 from tests.test_edge_cases import EVENTS
 
 
@@ -95,3 +98,14 @@ def test_orders_merge_repeated_purchases(spark):
     got = sorted((str(r.transaction_id), r.customer_id, str(r.revenue), r.purchase_events, r.conflicting) for r in found)
     assert [g[:2] + g[3:] for g in got] == [("None", "u", 1, False), ("None", "u", 1, False), ("None", "w", 1, False), ("T1", "u", 2, False), ("T2", "u", 2, True)]
     assert {g[2] for g in got if g[0] == "T2"} == {"5.00"}
+
+
+def test_export_to_marts_builds_and_tests_everything(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(checks, "run_dir", lambda *_: str(tmp_path))
+    fact = checks.export_to_marts(spark, sf001)
+    raw = spark.read.parquet(f"{tmp_path}/raw_events")
+    wanted = loads.export_to_raw(spark, sf001)
+    assert normalise(raw.select(*wanted.columns).collect()) == normalise(wanted.collect())
+    assert normalise(fact.collect()) == normalise(build_sessions(stage_events(raw)).collect())
+    assert spark.read.parquet(f"{tmp_path}/schema_tests").count() == 26
+    assert spark.read.option("header", True).csv(f"{tmp_path}/quality_report_csv").count() == 24
