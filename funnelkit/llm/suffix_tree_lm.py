@@ -2,15 +2,15 @@
 
 The root of the tree holds every word of the training texts with a discounted
 probability, and the rest of the mass for unseen words. Deeper states are contexts of
-one or two words. A context is retained if its next words diverge from those of its
-suffix by more than the description length of its own parameters. A word is scored in
-the longest retained state that its history ends with, smoothed with the shorter ones.
-
-The root grows with the corpus, so its counts never meet in one place: texts are
-stored in chunks of some million words with the distinct words of each, these are
-counted in a shuffle, and every chunk gets its own words' counts back. States and
-transitions must make up a minimal share of all training words. That bounds their
-number, so they are broadcast.
+one or two words. A next word is told apart in a context once both were seen together
+``LEAST_SEEN`` times, and a context is retained if its next words diverge from those of
+its suffix by more than the description length of its own parameters. A word is scored
+in the longest retained state that its history ends with, smoothed with the shorter ones.
+
+The tree grows with the corpus, so it never meets in one place: texts are stored in
+chunks of some million words. Words, then runs of two and of three, are counted in a
+shuffle, and every chunk gets back the counts and states of what occurs in it. A run is
+only looked for where its two shorter parts are frequent, which loses none.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from pyspark.sql.window import Window
 from funnelkit.session import new_work_dir
 
 CHUNK_TOKENS = 1_000_000
-#: Words in contexts and transitions are those with at least this share of all training words.
-FREQUENT = 1 << 14
-#: A context with its next word is told apart from at least this share of all training words on.
-TOLD_APART = 1 << 17
+#: Most words of a run: a context and the word after it.
+LONGEST = 3
+#: A context with its next word is told apart when seen so often, however large the corpus.
+LEAST_SEEN = 5
 #: Weight of the shorter context, in words.
 SMOOTHING = 16.0
 END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -88,11 +88,80 @@ class _Chunk:
     def trains(self) -> np.ndarray:
         return np.repeat(~self.held_out, np.diff(self.ends, prepend=0))
 
-    def numbered(self, frequent: np.ndarray) -> np.ndarray:
-        """Each token's number among the frequent words, from 1; 0 for others."""
-        at = np.minimum(np.searchsorted(frequent, self.words), max(len(frequent) - 1, 0))
-        number = np.where(frequent[at] == self.words, at + 1, 0) if len(frequent) else np.zeros(len(self.words), np.int64)
-        return number[self.tokens]
+    def runs(self, known: _Known, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The runs that end at each token.
+
+        First their places among the known ones, for one to ``length`` words; then the
+        keys of those one word longer, and which of these can be frequent. The first
+        text of a chunk begins after an end, as every other text does; no context
+        reaches beyond that end.
+        """
+        last = self.words[self.tokens]
+        keys, places = last, [known.places(self.words)[self.tokens]]
+        often = goes_on = known.totals[places[0]] >= LEAST_SEEN
+        while True:
+            keys, possible = _longer(np.roll(keys, 1), last), np.roll(goes_on, 1) & often
+            if len(places) == length:
+                return places, keys, possible
+            at = np.full(len(last), -1)
+            at[possible] = known.places(keys[possible])
+            places.append(at)
+            often = at >= 0
+            goes_on = often & (last != END)
+
+
+@dataclass
+class _Known:
+    """What all training texts hold of the words and runs of a chunk; the last entry stands for unknown ones."""
+
+    keys: np.ndarray  # ascending
+    totals: np.ndarray
+    first: np.ndarray  # whether the chunk is the first one with that run
+    told: np.ndarray  # for retained states, how often a word followed that is told apart; -1 for others
+
+    @staticmethod
+    def of(table: pa.Table) -> _Known:
+        keys = table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        told = table.column("told").to_numpy() if "told" in table.column_names else np.full(len(keys), -1)
+        column = lambda values, unknown: np.append(values[order], np.array([unknown], values.dtype))
+        return _Known(column(keys, 2**64 - 1), column(table.column("total").to_numpy(), 0), column(table.column("first").to_numpy(), False), column(told, -1))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def probabilities(self, places: list[np.ndarray], root: np.ndarray) -> np.ndarray:
+        """Probability of each token in its longest retained state, given the root's."""
+        found = root
+        for context, run in zip(places, places[1:]):
+            state = np.roll(context, 1)
+            whole, told = self.totals[state], self.told[state]
+            found = np.where(told >= 0, (self.totals[run] + (whole - told + SMOOTHING) * found) / (whole + SMOOTHING), found)
+        return found
+
+    def divergence(self, places: list[np.ndarray], n: int) -> pa.Table:
+        """What the runs first found in this chunk add to the divergence of their contexts from the suffixes."""
+        parts = []
+        for length in range(1, len(places)):
+            run = places[length]
+            mine = np.flatnonzero(self.first[run])
+            run, at = np.unique(run[mine], return_index=True)
+            at = mine[at]
+            context, seen = places[length - 1][at - 1], self.totals[run]
+            expected = self.totals[places[length - 1][at]] / (self.totals[places[length - 2][at - 1]] if length > 1 else n)
+            gain = seen * np.log(seen / self.totals[context] / expected)
+            context, of = np.unique(context, return_inverse=True)
+            summed = lambda values: np.bincount(of, values, len(context))
+            parts.append((self.keys[context].view(np.int64), self.totals[context], summed(seen).astype(np.int64), np.bincount(of, minlength=len(context)), summed(gain).astype(float)))
+        return pa.table([np.concatenate(c) for c in zip(*parts)], names=["key", "whole", "told", "words", "gain"])
+
+
+def _longer(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Key of a run followed by a word."""
+    mixed = (run ^ run >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + word
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(29)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -101,17 +170,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(i, 1).to_pylist()
 
 
-def _grams(number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each token with one and with two words before it; 0 where one of them is not frequent.
-
-    The first text of a chunk begins after an end, as every other text does.
-    """
-    before = np.concatenate([number[-1:], number[:-1]])
-    earlier = np.concatenate([before[-1:], before[:-1]])
-    two = np.where((number > 0) & (before > 0), before << 15 | number, 0)
-    return two, np.where((two > 0) & (earlier > 0), earlier << 30 | two, 0)
-
-
 def _word_counts(chunks: DataFrame) -> DataFrame:
     """Each chunk's distinct words with their ``total`` in all training texts; ``first`` marks one row a word."""
 
@@ -121,87 +179,44 @@ def _word_counts(chunks: DataFrame) -> DataFrame:
             seen = np.bincount(chunk.tokens[chunk.trains], minlength=len(chunk.words))
             for at in range(0, len(seen), 50_000):
                 words = pa.array(chunk.words[at : at + 50_000].view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), row["chunk"])), words, pa.array(seen[at : at + 50_000])], names=["chunk", "word", "seen"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), row["chunk"])), words, pa.array(seen[at : at + 50_000])], names=["chunk", "key", "seen"])
 
-    same = Window.partitionBy("word")
-    counted = chunks.mapInArrow(run, "chunk long, word long, seen long")
-    return counted.select("chunk", "word", F.sum("seen").over(same).alias("total"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
+    return _totals(chunks.mapInArrow(run, "chunk long, key long, seen long"))
 
 
-def _transitions(chunks: DataFrame, frequent: np.ndarray, total: int) -> dict[int, int]:
-    """Exact training counts of the most frequent two- and three-word runs, by key.
-
-    Whatever makes up the minimal share of all words does so in some chunk; those
-    candidates are then counted everywhere.
-    """
-
-    def counts(chosen: np.ndarray | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                chunk = _Chunk.of(row)
-                trains = chunk.trains
-                for keys in _grams(chunk.numbered(frequent)):
-                    keys, seen = np.unique(keys[trains & (keys > 0)], return_counts=True)
-                    kept = seen * TOLD_APART >= trains.sum() if chosen is None else np.isin(keys, chosen)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[kept], pa.int64()), pa.array(seen[kept], pa.int64())], names=["key", "seen"])
+def _totals(counted: DataFrame) -> DataFrame:
+    """Each chunk's keys with their ``total`` in all chunks; ``first`` marks one row a key."""
+    same = Window.partitionBy("key")
+    return counted.select("chunk", "key", F.sum("seen").over(same).alias("total"), (F.min("chunk").over(same) == F.col("chunk")).alias("first"))
 
-        return chunks.mapInArrow(run, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
 
-    # Reported counts add up to twice the total at most, which bounds the candidates.
-    found = counts(None).where(F.col("seen") * (8 * TOLD_APART) >= total).select("key").toArrow().column(0).to_numpy()
-    exact = counts(np.sort(found)).where(F.col("seen") * TOLD_APART >= total).toArrow()
-    return dict(zip(exact.column(0).to_pylist(), exact.column(1).to_pylist()))
+def _run_counts(chunks: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """Each chunk's frequent runs of ``length`` words, given all shorter ones."""
 
+    def run(stored: pa.Table, facts: pa.Table) -> pa.Table:
+        row = stored.to_pylist()[0]
+        chunk = _Chunk.of(row)
+        _, keys, possible = chunk.runs(_Known.of(facts), length - 1)
+        found = np.unique(keys[possible])
+        learned, times = np.unique(keys[possible & chunk.trains], return_counts=True)
+        seen = np.zeros(len(found), np.int64)
+        seen[np.searchsorted(found, learned)] = times
+        return pa.table([np.full(len(found), row["chunk"]), found.view(np.int64), seen], names=["chunk", "key", "seen"])
 
-@dataclass
-class SuffixTree:
-    """Retained states: for each transition key its count, and for each state what is left to its suffix."""
+    counted = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(run, "chunk long, key long, seen long")
+    return _totals(counted).where(F.col("total") >= LEAST_SEEN)
 
-    frequent: np.ndarray  # ascending hashes of the words that contexts are made of
-    keys: np.ndarray  # ascending keys of transitions out of retained states
-    counts: np.ndarray
-    states: np.ndarray  # ascending keys of retained states: a word's number, or two
-    totals: np.ndarray
-    rest: np.ndarray  # words after the state that have no transition of their own
 
-    def probabilities(self, number: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Probability of each token in its longest retained state, given the root's."""
-        found = root
-        before = np.concatenate([number[-1:], number[:-1]])
-        two, three = _grams(number)
-        for state, keys in ((before, two), (_grams(before)[0], three)):
-            at, known = _find(self.states, state)
-            to, explicit = _find(self.keys, keys)
-            count = np.where(explicit, self.counts[to], 0)
-            found = np.where(known, (count + (self.rest[at] + SMOOTHING) * found) / (self.totals[at] + SMOOTHING), found)
-        return found
+def _states(chunks: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """The contexts whose next words diverge enough from those of their suffix."""
 
+    def run(stored: pa.Table, facts: pa.Table) -> pa.Table:
+        found = _Known.of(facts)
+        return found.divergence(_Chunk.of(stored.to_pylist()[0]).runs(found, LONGEST)[0], n)
 
-def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
-    return at, (ascending[at] == wanted) & (wanted > 0)
-
-
-def grow_tree(frequent: np.ndarray, totals: np.ndarray, transitions: dict[int, int], n: int) -> SuffixTree:
-    """Retain the contexts whose next words diverge enough from those of their suffix."""
-    after: dict[int, dict[int, int]] = {}
-    for key, seen in transitions.items():
-        after.setdefault(key >> 15, {})[key & 0x7FFF] = seen
-    size = lambda state: transitions.get(state, 0) if state >> 15 else int(totals[state - 1])
-    share = lambda state, word: after.get(state, {}).get(word, 0) / max(size(state), 1) or totals[word - 1] / n
-    keys, states = {0: 0}, {0: (1, 0)}
-    for state, words in after.items():
-        whole = size(state)
-        if not whole:
-            continue
-        shorter = state & 0x7FFF if state >> 15 else 0
-        gain = sum(c * np.log(c / whole / (share(shorter, w) if shorter else totals[w - 1] / n)) for w, c in words.items())
-        if gain > 0.5 * (len(words) + 1) * np.log(whole):
-            states[state] = (whole, max(0, whole - sum(words.values())))
-            keys.update((state << 15 | w, c) for w, c in words.items())
-    by_key, by_state = sorted(keys.items()), sorted(states.items())
-    column = lambda values: np.array(list(values), np.int64)
-    return SuffixTree(frequent, column(k for k, _ in by_key), column(c for _, c in by_key), column(s for s, _ in by_state), column(t for _, (t, _) in by_state), column(r for _, (_, r) in by_state))
+    parts = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(run, "key long, whole long, told long, words long, gain double")
+    summed = parts.groupBy("key").agg(F.max("whole").alias("whole"), *(F.sum(c).alias(c) for c in ("told", "words", "gain")))
+    return summed.where("gain > 0.5 * (words + 1) * ln(whole)").select("key", "told")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,31 +233,31 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     _chunks(rows).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    _word_counts(chunks).write.option("compression", "zstd").parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
 
-    once = words.where("first AND total > 0")
-    n, v, ones, twos = (x or 0 for x in once.agg(F.sum("total"), F.count(F.lit(1)), F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2)).first())
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    words = stored("words", _word_counts(chunks)).where("total > 0")
+    n, v, ones, twos = (x or 0 for x in words.where("first").agg(F.sum("total"), F.count(F.lit(1)), F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2)).first())
     discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-    often = once.where(F.col("total") * FREQUENT >= n).select("word", "total").toArrow()
-    hashes = often.column(0).to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    frequent, totals = hashes[order], often.column(1).to_numpy()[order]
-    tree = grow_tree(frequent, totals, _transitions(chunks, frequent, n) if n else {}, n)
-    shared = spark.sparkContext.broadcast(tree)
+    known = words
+    for length in range(2, LONGEST + 1):
+        known = known.unionAll(stored(f"runs-{length}", _run_counts(chunks, known, length)))
+    states = stored("states", _states(chunks, known, n))
+    known = known.join(states, "key", "left").withColumn("told", F.coalesce("told", F.lit(-1)))
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def score(stored: pa.Table, counted: pa.Table) -> pa.Table:
-        chunk = _Chunk.of(stored.to_pylist()[0])
-        count = np.zeros(len(chunk.words), np.int64)
-        count[np.searchsorted(chunk.words, counted.column("word").to_numpy().view(np.uint64))] = counted.column("total").to_numpy()
+    def score(stored: pa.Table, facts: pa.Table) -> pa.Table:
+        chunk, found = _Chunk.of(stored.to_pylist()[0]), _Known.of(facts)
+        places, _, _ = chunk.runs(found, LONGEST)
+        count = found.totals[found.places(chunk.words)]
         # An unseen word has what the discounts have taken from the seen ones.
         root = np.where(count > 0, count - discount, max(discount * v, 1e-9)) / max(n, 1)
         base = np.log10((count + 1) / (n + v + 1))
-        model = np.log10(shared.value.probabilities(chunk.numbered(shared.value.frequent), root[chunk.tokens]))
+        model = np.log10(found.probabilities(places, root[chunk.tokens]))
         starts = np.concatenate([[0], chunk.ends[:-1]])
         summed = lambda values: pa.array(np.add.reduceat(values, starts))
         return pa.table([pa.array(chunk.doc_ids, pa.int64()), pa.array(chunk.held_out), pa.array(chunk.ends - starts), summed((count > 0).astype(np.int64)[chunk.tokens]), pa.array(np.full(len(starts), n)), summed(base[chunk.tokens]), summed(model)], names=names)
 
-    counted = words.select("chunk", "word", "total").where("total > 0")
-    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
