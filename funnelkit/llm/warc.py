@@ -131,7 +131,9 @@ def measure_payloads(records: DataFrame) -> DataFrame:
     """
     text = lambda value: F.decode(value, "ISO-8859-1")
     stored = F.col("record_type") == "response"
-    head = F.substring_index(text(F.substring("block", 1, 4096)), BETWEEN_RECORDS, 1)
+    # Most headers are short; only where they are not is the whole block searched.
+    begin = text(F.substring("block", 1, 4096))
+    head = F.substring_index(F.when(begin.contains(BETWEEN_RECORDS), begin).otherwise(text(F.col("block"))), BETWEEN_RECORDS, 1)
     body = F.substring(F.col("block"), F.length(head) + 5, F.octet_length("block"))
     said = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d+)", 1).try_cast("long")
     measures = {
