@@ -13,6 +13,7 @@ its last sequences are given out, and the rest joins the next stretch.
 
 from __future__ import annotations
 
+import re
 from array import array
 from bisect import bisect_left
 from collections import deque
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from funnelkit.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 
 CAPACITY = 1024
 #: What a cut costs, in tokens of padding.
@@ -37,6 +38,8 @@ GRID = 64
 #: Tokens of a stretch that is solved at once.
 STRETCH = 1 << 18
 END_OF_TEXT = "<|endoftext|>"
+#: The library's pattern matcher runs out of stack on longer runs of white space.
+LONG_SPACE = re.compile(r"\s{100000}")
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -46,11 +49,14 @@ class StreamEncoder:
     def __init__(self, ranks_file: str):
         ranks = read_ranks(ranks_file)
         self._encoding = tiktoken.Encoding("stream", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self._plain, self._end = ByteBpe(ranks), array("I", [len(ranks)]).tobytes()
         self.ends_sentence = np.zeros(len(ranks) + 1, bool)
         self.ends_sentence[[i for token, i in ranks.items() if token.rstrip()[-1:] in (b".", b"!", b"?") or b"\n" in token]] = True
 
     def ids(self, text: str) -> array:
         """Ids of a whole text; the end-of-text string counts as its own id."""
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            return array("I", self._end.join(self._plain.encode(part) for part in text.split(END_OF_TEXT)))
         return array("I", self._encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self._encoding.encode_ordinary(text))
 
 

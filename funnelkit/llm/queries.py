@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm import byte_bpe, kneser_ney, language_id, packing, quality_rules, shingle_join, suffix_tree_lm, token_counts, vector_topk, warc
+from funnelkit.llm import byte_bpe, kneser_ney, language_id, packing, phrases, quality_rules, shingle_join, suffix_tree_lm, token_counts, token_files, vector_topk, warc
 from funnelkit.session import new_work_dir
 
 
@@ -89,3 +89,15 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of well-rated ones, and whether it is usual."""
     trusted = read(spark, data_dir, "labels").where("quality = 1")
     return kneser_ney.classify_quality(read(spark, data_dir, "documents"), trusted)
+
+
+def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document as ORC files, read them back and report each document."""
+    folder = f"{new_work_dir(spark, 'token-files')}/orc"
+    token_files.write_token_files(read(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return token_files.checksum_ids(token_files.read_token_files(spark, folder))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand most closely tied phrases of every language."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from funnelkit.llm.whole_vectors import exact_products, is_finite_vector, scaled_vector
 from funnelkit.session import new_work_dir
 
 BLOCK = 4096
 QUERY_BLOCK = 256
 #: From this local cosine on, coordinates prune; below it, lengths do.
 HIGH_COSINE = 0.5
-#: Scaled components beyond this do not give whole products that fit 64 bits.
-LARGEST = 1 << 26
 BLOCK_SCHEMA = "dim int, longest double, ids binary, vectors binary"
 
 
@@ -52,7 +51,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
         if ids:
             yield given()
 
-    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     ordered = vectors.select("vec_id", "vector", F.size("vector").alias("dim"), length.alias("length"))
     ordered = ordered.repartitionByRange("dim", F.desc("length"), "vec_id").sortWithinPartitions("dim", F.desc("length"), "vec_id")
     return ordered.select("vec_id", "vector").mapInArrow(run, BLOCK_SCHEMA)
@@ -60,8 +59,8 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
 
 def best_in_block(queries: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """The up to ``k`` best (query, id, score) of a block that reach each query's ``least`` score."""
-    exact = np.float64 if vectors.shape[1] * float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) < 2**53 else np.int64
-    values = vectors.astype(exact)
+    fits = vectors.shape[1] * float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(queries.astype(float)).max(initial=0)) < 2**53
+    values = vectors.astype(float) if fits else vectors
     lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
     units = vectors / np.where(lengths == 0, 1, lengths)[:, None]
     for query, floor, query_id in zip(queries, least, query_ids):
@@ -79,7 +78,8 @@ def best_in_block(queries: np.ndarray, least: np.ndarray, vectors: np.ndarray, i
                 # The rest of both unit vectors adds at most the product of its lengths.
                 chosen &= along * units[:, at] + np.sqrt(max(0.0, 1 - along * along) * np.clip(1 - units[:, at] ** 2, 0, 1)) >= cosine - 1e-9
             chosen = np.flatnonzero(chosen)
-        scores = (values if chosen is None else values[chosen]) @ query.astype(exact)
+        near = values if chosen is None else values[chosen]
+        scores = near @ query.astype(float) if fits else exact_products(near, query)
         own = ids if chosen is None else ids[chosen]
         allowed = (own != query_id) & (scores >= floor)
         scores, own = scores[allowed].astype(np.int64), own[allowed]
@@ -96,16 +96,13 @@ def top_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to
     the smaller id. Vectors that are NULL or hold a NULL or non-finite component, and rows
     with a NULL id, take no part; vectors of different dimension are not compared.
-    Scaled components are limited to 2**26 either way. A repeated id is compared once
+    A scaled component or a score that does not fit 64 bits fails the job. A repeated id is compared once
     per row, but never with itself.
     """
     spark = vectors.sparkSession
     folder = new_work_dir(spark, "vector-topk")
-    x = F.col(vector_col)
-    usable = vectors.where(F.col(id_col).isNotNull() & x.isNotNull() & F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < float("inf"), F.lit(False))))
-    scaled = F.transform(x, lambda v: F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), F.lit(float(scale)) * v.cast("double"))))
-    whole = F.transform(scaled, lambda v: F.floor(v).cast("long"))
-    numbered = lambda rows: rows.select(F.col(id_col).cast("long").alias("vec_id"), whole.alias("vector"))
+    usable = vectors.where(F.col(id_col).isNotNull() & is_finite_vector(vector_col))
+    numbered = lambda rows: rows.select(F.col(id_col).cast("long").alias("vec_id"), scaled_vector(vector_col, scale).alias("vector"))
     _blocks(numbered(usable), BLOCK).write.parquet(f"{folder}/candidates")
     _blocks(numbered(usable.where(is_query)), QUERY_BLOCK).write.parquet(f"{folder}/queries")
     candidates, queries = (spark.read.parquet(f"{folder}/{name}") for name in ("candidates", "queries"))
@@ -125,7 +122,8 @@ def top_products(
             scores: dict[int, list[int]] = {}
             for query_id, _, score in found:
                 scores.setdefault(query_id, []).append(score)
-            least = [float(min(scores[q])) if len(scores.get(q, ())) == k else -np.inf for q in asked.tolist()]
+            # Rounded down, so that a score beyond 53 bits still reaches its own limit.
+            least = [float(np.nextafter(float(min(scores[q])), -np.inf)) if len(scores.get(q, ())) == k else -np.inf for q in asked.tolist()]
             yield pa.RecordBatch.from_pylist([{"dim": row["dim"], "q_ids": row["q_ids"], "q_vectors": row["q_vectors"], "least": np.array(least).tobytes()}], pa.schema([("dim", pa.int32()), ("q_ids", pa.binary()), ("q_vectors", pa.binary()), ("least", pa.binary())]))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

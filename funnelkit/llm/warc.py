@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1\r\n"
+#: What the version lines of all readable archives begin with, and how they may go on.
+ANY_VERSION, MINOR_VERSIONS = "WARC/1.", (b"0\r\n", b"1\r\n")
 #: Payloads shorter than this are always stored; a revisit record would save nothing.
 SMALLEST_REVISITED = 100
 BETWEEN_RECORDS = "\r\n\r\n"
@@ -71,6 +73,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     The text between two version lines is a record, unless a payload holds such a line
     itself: then the record's length says how much of what follows still belongs to it.
+    Versions 1.0 and 1.1 are read; a record of another version fails the job.
     """
     schema = "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, block binary"
     headers = [b"warc-record-id", b"warc-type", b"warc-concurrent-to", b"warc-refers-to", b"warc-target-uri", b"warc-payload-digest"]
@@ -88,11 +91,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for text in batch.column(0).slice(start, 64).to_pylist():
                     if missing > 0:
-                        text = VERSION.encode() + text  # the version line was part of a payload
+                        text = ANY_VERSION.encode() + text  # the version line was part of a payload
                     elif not text:
                         continue  # before the first record of a file
+                    elif not text.startswith(MINOR_VERSIONS):
+                        raise ValueError(f"no WARC/1.0 or WARC/1.1 record: {text[:40]!r}")
                     else:
-                        head, _, text = text.partition(b"\r\n\r\n")
+                        head, _, text = text[3:].partition(b"\r\n\r\n")
                         length = next(int(line.partition(b":")[2]) for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:"))
                         parts, missing = [], length
                     parts.append(text)
@@ -104,7 +109,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "block" else pa.string()) for n, c in zip(names, zip(*rows))], names=names)
 
-    lines = spark.read.option("lineSep", VERSION).text(folder)
+    lines = spark.read.option("lineSep", ANY_VERSION).text(folder)
     return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(run, schema)
 
 
