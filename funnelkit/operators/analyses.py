@@ -50,7 +50,11 @@ def skipped_stage(fact: DataFrame, reached: str = "is_begin_checkout", skipped:
 
 def funnel_summary(fact: DataFrame) -> DataFrame:
     """One row: stage totals, revenue, step rates and overall conversion."""
-    totals = fact.agg(*funnel_aggs(with_starts=True))
+    return summary_of_totals(fact.agg(*funnel_aggs(with_starts=True)))
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """Add step rates and overall conversion to summed funnel measures."""
     return totals.select(
         "total_sessions",
         "session_starts",

@@ -31,8 +31,12 @@ def append_table(df: DataFrame, path: str, partition_by=("event_date",)) -> None
 
 
 def load_raw(df: DataFrame, path: str) -> None:
-    """Append the 13 raw columns to the raw table, partitioned by event date."""
-    append_table(df.select(*RAW_COLUMNS), path, ("event_date",))
+    """Append the 13 raw columns to the raw table, partitioned by event date.
+
+    The rows of a date are brought together first, so a date gets few files; a date too
+    large for one task is split into files of even size.
+    """
+    append_table(df.select(*RAW_COLUMNS).hint("rebalance", "event_date"), path, ("event_date",))
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str, sort_by=None) -> DataFrame:

@@ -3,10 +3,12 @@
 Raw loads arrive as new Parquet files in a folder. A file stream picks them up in
 order of arrival; each micro-batch is applied with ``foreachBatch``:
 
-* rows are staged under the micro-batch id with dynamic partition overwrite, so a
-  micro-batch replayed after a restart replaces its own rows instead of adding them;
-* sessions are kept as one part for each micro-batch and merged when read;
-* progress lives in the stream checkpoint, and applied batch ids in a ledger.
+* its rows are staged in a folder of their own, and its sessions are merged into the
+  days of the session fact that it touches;
+* a commit written last makes it count, so a micro-batch replayed after a restart is
+  either done already or starts anew;
+* running summaries replace what they hold for the touched days, so the work for a
+  micro-batch depends on the micro-batch and not on all history.
 
 Late and equal-time rows are kept: the stream tracks files, not a time mark.
 Sessions have no end marker, so no unbounded per-session state is kept in the
@@ -17,11 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from funnelkit.operators.analyses import funnel_summary
-from funnelkit.operators.audits import stream_style_counts
-from funnelkit.operators.incremental import SessionStore, write_partitions
-from funnelkit.schemas import RAW_COLUMNS, RAW_LOAD_SCHEMA
+from funnelkit.operators.incremental import SessionStore
+from funnelkit.schemas import RAW_LOAD_SCHEMA
+from funnelkit.sources.versions import PartedTable
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
@@ -70,36 +72,54 @@ def stream_funnel_summary(spark: SparkSession, source: str, target: str, checkpo
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store.apply_batch(batch, int(epoch))
-        funnel_summary(store.fact()).write.mode("overwrite").parquet(summary_path)
+        store.summary().write.mode("overwrite").parquet(summary_path)
 
     _run(raw_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     return spark.read.parquet(summary_path)
 
 
+SEEN = "event_date int, event_name string, kind string, id string, events bigint, revenue decimal(28,2)"
+COUNTS = "event_date int, event_name string, events bigint, sessions bigint, users bigint, revenue decimal(28,2)"
+
+
+def seen_ids(events: DataFrame) -> DataFrame:
+    """Events and revenue for each session id and for each user id of a date and event name."""
+    ids = F.explode(F.create_map(F.lit("session"), F.col("session_id").cast("string"), F.lit("user"), F.col("user_pseudo_id"))).alias("kind", "id")
+    found = events.select("event_date", "event_name", "purchase_revenue", ids)
+    return found.groupBy("event_date", "event_name", "kind", "id").agg(F.count(F.lit(1)).alias("events"), F.sum("purchase_revenue").cast("decimal(28,2)").alias("revenue"))
+
+
+def count_seen(seen: DataFrame) -> DataFrame:
+    """Running counts of each date and event name from its distinct ids."""
+    by_session = F.col("kind") == "session"
+    return seen.groupBy("event_date", "event_name").agg(
+        F.sum(F.when(by_session, F.col("events"))).alias("events"),
+        F.count(F.when(by_session, F.col("id"))).alias("sessions"),
+        F.count(F.when(~by_session, F.col("id"))).alias("users"),
+        F.sum(F.when(by_session, F.col("revenue"))).cast("decimal(28,2)").alias("revenue"),
+    )
+
+
 def stream_event_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running events, distinct sessions and users, and revenue per (date, event name).
 
-    Rows are staged by event date and micro-batch; each micro-batch recomputes the
-    counts of the dates it touched from all staged rows of those dates, so late rows
-    update their own date and a replayed micro-batch does not count twice.
+    Each date keeps its distinct ids, not its events. A micro-batch merges its own ids into the
+    dates it touches and counts these dates anew, so late rows update their own date and a
+    replayed micro-batch does not count twice.
     """
-    root = target.rstrip("/")
-    staged_path, counts_path = f"{root}/events_by_date", f"{root}/event_counts"
+    date = F.col("event_date")
+    seen = PartedTable(spark, f"{target.rstrip('/')}/seen_ids", StructType.fromDDL(SEEN), date)
+    counts = PartedTable(spark, f"{target.rstrip('/')}/event_counts", StructType.fromDDL(COUNTS), date)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*RAW_COLUMNS).withColumn("batch_id", F.lit(int(epoch)).cast("bigint"))
-        write_partitions(rows, staged_path, ["event_date", "batch_id"])
-        dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-        staged = spark.read.parquet(staged_path)
-        known = [d for d in dates if d is not None]
-        touched = F.col("event_date").isin(known) if known else F.lit(False)
-        if None in dates:
-            touched = touched | F.col("event_date").isNull()
-        counts = stream_style_counts(staged.where(touched))
-        write_partitions(counts, counts_path, ["event_date"])
+        touched = seen.parts_of(batch)
+        if not seen.log.holds(epoch):
+            keys = ["event_date", "event_name", "kind", "id"]
+            merged = seen_ids(batch).unionByName(seen.read(touched)).groupBy(*keys)
+            seen.replace(epoch, merged.agg(F.sum("events").alias("events"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+        if not counts.log.holds(epoch):
+            counts.replace(epoch, count_seen(seen.read(touched)))
 
     _run(raw_stream(spark, source, max_files_per_trigger), handle, checkpoint)
-    counts = spark.read.parquet(counts_path)
-    return counts.select("event_date", "event_name", "events", "sessions", "users", "revenue")
-
+    return counts.read()

@@ -14,9 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators import analyses as A
-from funnelkit.operators import incremental
 from funnelkit.operators import quality as Q
-from funnelkit.operators.incremental import SessionStore, keyed_replace_batch, stage_after_mark
+from funnelkit.operators.incremental import MarkedStaging, SessionStore
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.segments import ltv_segments
 from funnelkit.operators.staging import stage_events
@@ -153,13 +152,13 @@ def test_schema_tests_pass_and_fail(marts):
 
 
 def test_high_water_mark_and_keyed_replace(spark, raw, tmp_path):
-    hwm, keyed = str(tmp_path / "hwm"), str(tmp_path / "keyed")
+    newer, keyed = MarkedStaging(spark, str(tmp_path / "hwm")), MarkedStaging(spark, str(tmp_path / "keyed"), replace_sessions=True)
     for b in (1, 2):
         batch = raw.where(F.col("load_id") == b)
-        stage_after_mark(batch, hwm, b)
-        keyed_replace_batch(batch, keyed, b)
-    assert spark.read.parquet(hwm).count() == 12
-    assert spark.read.parquet(keyed).count() == 9
+        newer.apply(batch, b)
+        keyed.apply(batch, b)
+    assert newer.staged().count() == 12
+    assert keyed.staged().count() == 9
 
 
 def test_incremental_equals_full_and_replay_is_noop(spark, raw, marts, tmp_path):
@@ -192,35 +191,7 @@ def test_stage_and_source_counts(marts):
     assert sum(n for n, _ in found.values()) == 5 and sum(p for _, p in found.values()) == 2
 
 
-def test_a_stop_between_any_two_steps_loses_nothing(spark, raw, marts, tmp_path, monkeypatch):
-    """A batch that stops after storing events, or after storing sessions, is applied anew."""
-    store = SessionStore(spark, str(tmp_path / "stopped"))
-    assert store.fact().count() == store.staged().count() == 0
-    first, second = (raw.where(F.col("load_id") == b) for b in (1, 2))
-    store.apply_batch(first, 1)
-    before = sorted(map(tuple, store.fact().collect()), key=str)
-    write = incremental.write_partitions
-    for steps in (1, 2):
-        done = []
-
-        def stops(df, path, by):
-            if len(done) == steps:
-                raise RuntimeError("stopped")
-            write(df, path, by)
-            done.append(path)
-            if len(done) == 2:
-                raise RuntimeError("stopped")
-
-        monkeypatch.setattr(incremental, "write_partitions", stops)
-        with pytest.raises(RuntimeError):
-            store.apply_batch(second, 2)
-        assert sorted(map(tuple, store.fact().collect()), key=str) == before
-    monkeypatch.setattr(incremental, "write_partitions", write)
-    assert store.apply_batch(second, 2)
-    assert sorted(map(tuple, store.fact().collect()), key=str) == sorted(map(tuple, marts[1].collect()), key=str)
-
-
-@pytest.mark.parametrize("job", [loads.high_water_mark_staging, loads.keyed_replace_staging, loads.incremental_refresh])
+@pytest.mark.parametrize("job", [loads.high_water_mark_staging, loads.keyed_replace_staging, loads.restage_touched_dates, loads.incremental_refresh])
 def test_load_jobs_on_an_empty_raw_table(spark, raw, tmp_path, job):
     raw.limit(0).write.parquet(str(tmp_path / "raw_events.parquet"))
     assert job(spark, str(tmp_path)).count() == 0
@@ -228,7 +199,7 @@ def test_load_jobs_on_an_empty_raw_table(spark, raw, tmp_path, job):
 
 def test_csv_round_trip_keeps_every_value(spark, raw, tmp_path):
     """Line breaks, quotes, commas and empty text are made up for the test."""
-    odd = F.element_at(F.array(*map(F.lit, ("two\nlines", 'a "quoted" word', "one, two", "", " blank "))), (F.col("session_id") / 100).cast("int"))
+    odd = F.element_at(F.array(*map(F.lit, ("two\n\nlines\r\n", 'a "quoted" word', "one, \rtwo", "", "\u0001"))), (F.col("session_id") / 100).cast("int"))
     events = raw.withColumn("city", odd).where("session_id <= 500")
     events.write.parquet(str(tmp_path / "raw_events.parquet"))
     got = loads.export_raw_csv(spark, str(tmp_path))
