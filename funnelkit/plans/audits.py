@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelkit.operators import audits as U
 from funnelkit.operators.cohorts import cart_carryover as cart_carryover_op
 from funnelkit.operators.cohorts import weekly_cohorts as weekly_cohorts_op
-from funnelkit.plans.common import raw_events, read_input, sql_key, sql_pct
+from funnelkit.plans.common import raw_events, read_input, sql_pct
 from funnelkit.schemas import EXPORT_SCHEMA
 
 
@@ -16,21 +16,6 @@ def traffic_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.traffic_mapping_audit(raw_events(spark, data_dir))
 
 
-TRAFFIC_MAPPING_AUDIT_SQL = f"""
-WITH pairs AS (SELECT traffic_source, traffic_medium, count(*) AS events FROM raw_events GROUP BY ALL),
-clean AS (
-  SELECT traffic_source, traffic_medium,
-    CASE WHEN traffic_source IN ('(data deleted)', '<Other>') THEN 'Unknown'
-         WHEN traffic_source = '(direct)' THEN 'Direct' ELSE traffic_source END AS clean_source,
-    CASE WHEN traffic_medium IN ('(data deleted)', '(none)', '<Other>') THEN 'Unknown'
-         ELSE traffic_medium END AS clean_medium,
-    events
-  FROM pairs
-)
-SELECT traffic_source, traffic_medium, clean_source, clean_medium,
-  {sql_key('clean_source', 'clean_medium')} AS traffic_sk, events FROM clean"""
-
-
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, rows a strict high-water-mark load would drop as late or equal-time."""
     return U.late_rows_report(raw_events(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import quality as Q
-from funnelkit.plans.common import MARTS_SQL, finish_with_csv, marts, refresh_all, run_dir, stored_marts, table_path
+from funnelkit.plans.common import SEGMENTS_SQL, finish_with_csv, marts, refresh_all, run_dir, stored_marts, table_path
 from funnelkit.session import apply_job_conf
 from funnelkit.sources.export import flatten_export, read_export
 from funnelkit.sources.tables import export_csv, write_table
@@ -47,7 +47,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.revenue_reconciliation(m.staged, m.fact)
 
 
-REVENUE_RECONCILIATION_SQL = MARTS_SQL + """,
+REVENUE_RECONCILIATION_SQL = SEGMENTS_SQL + """,
 ev AS (
   SELECT CAST(sum(purchase_revenue) FILTER (WHERE event_name = 'purchase') AS DECIMAL(28,2)) AS p,
     CAST(sum(purchase_revenue) AS DECIMAL(28,2)) AS a FROM staged
@@ -58,7 +58,7 @@ SELECT p AS purchase_event_revenue, a AS all_event_revenue, s AS session_revenue
 FROM ev, se"""
 
 
-SCHEMA_TESTS_SQL = MARTS_SQL + """,
+SCHEMA_TESTS_SQL = SEGMENTS_SQL + """,
 t AS (
   SELECT 0 AS i, 'stg_events' AS model, 'session_id' AS column_name, 'not_null' AS test, 'warn' AS severity,
     (SELECT count(*) FROM staged WHERE session_id IS NULL) AS failures

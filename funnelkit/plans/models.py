@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.staging import stage_events
-from funnelkit.plans.common import MARTS_SQL, STAGED_SQL, marts_of, raw_events, refresh_all, run_dir, sql_session_body
+from funnelkit.plans.common import marts_of, raw_events, refresh_all, run_dir
 from funnelkit.sources.tables import write_bucketed, write_table
 
 
@@ -16,43 +16,29 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(staged, f"{run_dir(spark, 'staging')}/stg_events")
 
 
-BUILD_STAGING_SQL = f"WITH {STAGED_SQL} SELECT * FROM staged"
-
-
 def build_fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session id with customer, channel key, device, stage flags and revenue."""
     fact = build_sessions(stage_events(raw_events(spark, data_dir)))
     return write_table(fact, f"{run_dir(spark, 'fact')}/fact_sessions")
 
 
-BUILD_FACT_SESSIONS_SQL = MARTS_SQL + " SELECT * FROM fact"
-
-
 def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: greatest country, total revenue and number of purchase events."""
     cust = build_customers(stage_events(raw_events(spark, data_dir)))
     return write_table(cust, f"{run_dir(spark, 'customers')}/dim_customers")
 
 
-BUILD_DIM_CUSTOMERS_SQL = MARTS_SQL + " SELECT * FROM customers"
-
-
 def build_dim_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned source and medium pairs with their surrogate key."""
     traffic = build_traffic(stage_events(raw_events(spark, data_dir)))
     return write_table(traffic, f"{run_dir(spark, 'traffic')}/dim_traffic")
 
 
-BUILD_DIM_TRAFFIC_SQL = MARTS_SQL + " SELECT * FROM traffic"
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and all marts from the whole raw table; returns the session fact."""
     return refresh_all(raw_events(spark, data_dir), f"{run_dir(spark, 'full_refresh')}/marts")
 
 
-FULL_REFRESH_SQL = BUILD_FACT_SESSIONS_SQL
-
 # Buckets of the customer-keyed fact layout.
 FACT_CUSTOMER_BUCKETS = 16
 
@@ -66,26 +52,17 @@ def fact_for_customer_joins(spark: SparkSession, data_dir: str) -> DataFrame:
                           sort_by=["customer_id", "session_id"])
 
 
-FACT_FOR_CUSTOMER_JOINS_SQL = BUILD_FACT_SESSIONS_SQL
-
-
 def build_fact_sessions_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session fact keyed by (user, session id), so shared session ids stay apart."""
     return build_sessions(stage_events(raw_events(spark, data_dir)), by_user=True)
 
 
-BUILD_FACT_SESSIONS_BY_USER_SQL = f"""WITH {STAGED_SQL}, by_user AS ({sql_session_body(
-    'user_pseudo_id, session_id', 'user_pseudo_id')})
-SELECT * FROM by_user"""
-
-
 def customer_mode_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension with each user's most frequent country (ties to the smallest)."""
     return build_customers(stage_events(raw_events(spark, data_dir)), country="mode")
 
 
-CUSTOMER_MODE_COUNTRY_SQL = f"""WITH {STAGED_SQL},
-counts AS (
+CUSTOMER_MODE_COUNTRY_SQL = """WITH counts AS (
   SELECT user_pseudo_id, country, count(*) AS n FROM staged WHERE country IS NOT NULL GROUP BY ALL
 ),
 best AS (

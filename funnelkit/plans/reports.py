@@ -20,8 +20,7 @@ from funnelkit.operators.segments import ltv_segments as ltv_segments_op
 from funnelkit.operators.segments import threshold_segments
 from funnelkit.operators.cohorts import band_migration
 from funnelkit.plans.common import (
-    MARTS_SQL,
-    STAGED_SQL,
+    SEGMENTS_SQL,
     finish_with_csv,
     marts,
     marts_of,
@@ -44,16 +43,12 @@ def checkout_without_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.skipped_stage(marts(spark, data_dir).fact)
 
 
-CHECKOUT_WITHOUT_CART_SQL = MARTS_SQL + """
-SELECT count(*) FILTER (WHERE is_begin_checkout = 1 AND is_add_to_cart = 0) AS sessions_checkout_no_cart FROM fact"""
-
-
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row funnel with step rates and overall conversion; also written as CSV."""
     return finish_with_csv(A.funnel_summary(marts(spark, data_dir).fact), "funnel_summary")
 
 
-FUNNEL_SUMMARY_SQL = MARTS_SQL + f"""
+FUNNEL_SUMMARY_SQL = SEGMENTS_SQL + f"""
 SELECT count(session_id) AS total_sessions, CAST(sum(is_session_start) AS BIGINT) AS session_starts,
   CAST(sum(is_view_item) AS BIGINT) AS view_item, CAST(sum(is_add_to_cart) AS BIGINT) AS add_to_cart,
   CAST(sum(is_begin_checkout) AS BIGINT) AS begin_checkout, CAST(sum(is_purchase) AS BIGINT) AS purchases,
@@ -71,7 +66,7 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.kpis(marts(spark, data_dir).fact)
 
 
-KPIS_SQL = MARTS_SQL + f"""
+KPIS_SQL = SEGMENTS_SQL + f"""
 SELECT CAST(sum(session_revenue) AS DECIMAL(28,2)) AS total_revenue, count(session_id) AS total_sessions,
   CAST(sum(is_purchase) AS BIGINT) AS purchases,
   {sql_pct('sum(is_purchase)', 'count(session_id)')} AS conversion_rate_pct,
@@ -85,7 +80,7 @@ def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.funnel_stages(marts(spark, data_dir).fact)
 
 
-FUNNEL_STAGES_SQL = MARTS_SQL + f""",
+FUNNEL_STAGES_SQL = SEGMENTS_SQL + f""",
 sums AS (
   SELECT sum(is_session_start) AS s1, sum(is_view_item) AS s2, sum(is_add_to_cart) AS s3,
     sum(is_begin_checkout) AS s4, sum(is_purchase) AS s5 FROM fact
@@ -108,7 +103,7 @@ def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.device_breakdown(marts(spark, data_dir).fact)
 
 
-DEVICE_BREAKDOWN_SQL = MARTS_SQL + f""",
+DEVICE_BREAKDOWN_SQL = SEGMENTS_SQL + f""",
 per AS (
   SELECT device_category, count(session_id) AS total_sessions, CAST(sum(is_purchase) AS BIGINT) AS purchases,
     CAST(sum(session_revenue) AS DECIMAL(28,2)) AS total_revenue
@@ -126,8 +121,7 @@ def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_funnel_op(marts(spark, data_dir).staged)
 
 
-DAILY_FUNNEL_SQL = f"""WITH {STAGED_SQL},
-per_day AS (
+DAILY_FUNNEL_SQL = f"""WITH per_day AS (
   SELECT event_date, session_id,
     max(CASE WHEN event_name = 'view_item' THEN 1 ELSE 0 END) AS v,
     max(CASE WHEN event_name = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
@@ -152,8 +146,7 @@ def slice_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_funnel_op(marts(spark, data_dir).staged, SLICE_START, SLICE_END, device=SLICE_DEVICE)
 
 
-SLICE_FUNNEL_SQL = f"""WITH {STAGED_SQL},
-period AS (SELECT * FROM staged WHERE event_date BETWEEN {SLICE_START} AND {SLICE_END}),
+SLICE_FUNNEL_SQL = f"""WITH period AS (SELECT * FROM staged WHERE event_date BETWEEN {SLICE_START} AND {SLICE_END}),
 fact AS (
   SELECT session_id, max(device_category) AS device_category,
     max(CASE WHEN event_name = 'view_item' THEN 1 ELSE 0 END) AS v,
@@ -185,7 +178,7 @@ def channel_device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_with_csv(A.channel_device_funnel(m.fact, m.traffic), "channel_device_funnel")
 
 
-CHANNEL_DEVICE_FUNNEL_SQL = MARTS_SQL + f"""
+CHANNEL_DEVICE_FUNNEL_SQL = SEGMENTS_SQL + f"""
 SELECT t.traffic_source, t.traffic_medium, f.device_category, count(f.session_id) AS total_sessions,
   CAST(sum(is_view_item) AS BIGINT) AS view_item, CAST(sum(is_add_to_cart) AS BIGINT) AS add_to_cart,
   CAST(sum(is_begin_checkout) AS BIGINT) AS begin_checkout, CAST(sum(is_purchase) AS BIGINT) AS purchases,
@@ -201,7 +194,7 @@ def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.channel_conversion(m.fact, m.traffic)
 
 
-CHANNEL_CONVERSION_SQL = MARTS_SQL + f"""
+CHANNEL_CONVERSION_SQL = SEGMENTS_SQL + f"""
 SELECT t.traffic_source, t.traffic_medium, count(f.session_id) AS total_sessions,
   CAST(sum(is_purchase) AS BIGINT) AS purchases,
   {sql_pct('sum(is_purchase)', 'count(f.session_id)')} AS conversion_rate_pct,
@@ -216,7 +209,7 @@ def channel_device_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.channel_device_matrix(m.fact, m.traffic)
 
 
-CHANNEL_DEVICE_MATRIX_SQL = MARTS_SQL + """
+CHANNEL_DEVICE_MATRIX_SQL = SEGMENTS_SQL + """
 SELECT t.traffic_source, t.traffic_medium,
   count(f.session_id) FILTER (WHERE f.device_category = 'desktop') AS desktop_sessions,
   count(f.session_id) FILTER (WHERE f.device_category = 'mobile') AS mobile_sessions,
@@ -233,7 +226,7 @@ def view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.view_to_purchase(m.fact, m.traffic)
 
 
-VIEW_TO_PURCHASE_SQL = MARTS_SQL + f"""
+VIEW_TO_PURCHASE_SQL = SEGMENTS_SQL + f"""
 SELECT t.traffic_source, t.traffic_medium,
   count(*) FILTER (WHERE is_view_item = 1) AS viewing_sessions,
   count(*) FILTER (WHERE is_view_item = 1 AND is_purchase = 1) AS view_buyers,
@@ -250,7 +243,7 @@ def funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.funnel_cube(m.fact, m.traffic)
 
 
-FUNNEL_CUBE_SQL = MARTS_SQL + f"""
+FUNNEL_CUBE_SQL = SEGMENTS_SQL + f"""
 SELECT f.device_category, t.traffic_source, CAST(grouping(f.device_category, t.traffic_source) AS INTEGER) AS grouping_level,
   count(f.session_id) AS total_sessions, CAST(sum(is_view_item) AS BIGINT) AS view_item,
   CAST(sum(is_add_to_cart) AS BIGINT) AS add_to_cart, CAST(sum(is_begin_checkout) AS BIGINT) AS begin_checkout,
@@ -267,7 +260,7 @@ def sessions_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_traffic(m.fact, m.traffic)
 
 
-SESSIONS_WITH_CHANNEL_SQL = MARTS_SQL + """
+SESSIONS_WITH_CHANNEL_SQL = SEGMENTS_SQL + """
 SELECT f.*, t.traffic_source, t.traffic_medium FROM fact f JOIN traffic t ON f.traffic_sk = t.traffic_sk"""
 
 
@@ -279,19 +272,13 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.repeat_buyers(marts(spark, data_dir).cust)
 
 
-REPEAT_BUYERS_SQL = MARTS_SQL + """
-SELECT customer_id, main_country, lifetime_value, total_orders FROM customers
-WHERE total_orders >= 2 AND customer_id IS NOT NULL
-ORDER BY lifetime_value DESC, customer_id LIMIT 20"""
-
-
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 highest-value customers with sessions, purchases, revenue and conversion."""
     m = marts(spark, data_dir)
     return finish_with_csv(A.top_customers(m.cust, m.fact), "top_customers")
 
 
-TOP_CUSTOMERS_SQL = MARTS_SQL + f""",
+TOP_CUSTOMERS_SQL = SEGMENTS_SQL + f""",
 top AS (SELECT * FROM customers ORDER BY lifetime_value DESC, customer_id ASC NULLS LAST LIMIT 200)
 SELECT c.customer_id, c.main_country, c.lifetime_value, c.total_orders,
   count(f.session_id) AS total_sessions, CAST(sum(f.is_purchase) AS BIGINT) AS total_purchases,
@@ -307,7 +294,7 @@ def country_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_with_csv(A.country_value(m.cust, m.fact), "country_value")
 
 
-COUNTRY_VALUE_SQL = MARTS_SQL + f"""
+COUNTRY_VALUE_SQL = SEGMENTS_SQL + f"""
 SELECT main_country, {sql_value_measures('main_country')}"""
 
 
@@ -317,7 +304,7 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.customer_kpis(m.cust, m.fact)
 
 
-CUSTOMER_KPIS_SQL = MARTS_SQL + f"""
+CUSTOMER_KPIS_SQL = SEGMENTS_SQL + f"""
 SELECT c.customer_id, coalesce(p.sessions, 0) AS total_sessions,
   CAST(coalesce(p.is_purchase, 0) AS BIGINT) AS purchasing_sessions,
   {sql_pct('coalesce(p.is_purchase, 0)', 'p.sessions')} AS purchase_rate_pct,
@@ -332,7 +319,7 @@ def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_sessions_op(m.cust, m.fact, ["session_id", "is_purchase", "session_revenue"])
 
 
-CUSTOMER_SESSIONS_SQL = MARTS_SQL + """
+CUSTOMER_SESSIONS_SQL = SEGMENTS_SQL + """
 SELECT c.customer_id, c.main_country, c.lifetime_value, c.total_orders, f.session_id, f.is_purchase, f.session_revenue
 FROM customers c LEFT JOIN fact f ON c.customer_id = f.customer_id"""
 
@@ -343,7 +330,7 @@ def zero_conversion_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zero_conversion_markets(A.country_value(m.cust, m.fact))
 
 
-ZERO_CONVERSION_MARKETS_SQL = MARTS_SQL + f""",
+ZERO_CONVERSION_MARKETS_SQL = SEGMENTS_SQL + f""",
 cv AS (SELECT main_country, {sql_value_measures('main_country')})
 SELECT main_country, total_sessions, total_revenue FROM cv WHERE total_sessions >= 1 AND purchases = 0"""
 
@@ -358,7 +345,7 @@ def high_value_niches(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.high_value_niches(A.country_value(m.cust, m.fact), NICHE_MIN_AVG_LTV, NICHE_MAX_SESSIONS)
 
 
-HIGH_VALUE_NICHES_SQL = MARTS_SQL + f""",
+HIGH_VALUE_NICHES_SQL = SEGMENTS_SQL + f""",
 cv AS (SELECT main_country, {sql_value_measures('main_country')})
 SELECT main_country, avg_ltv, total_sessions, purchases, avg_order_value FROM cv
 WHERE avg_ltv >= {NICHE_MIN_AVG_LTV} AND total_sessions BETWEEN 1 AND {NICHE_MAX_SESSIONS}
@@ -371,7 +358,7 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.revenue_by_country(A.country_value(m.cust, m.fact))
 
 
-REVENUE_BY_COUNTRY_SQL = MARTS_SQL + f""",
+REVENUE_BY_COUNTRY_SQL = SEGMENTS_SQL + f""",
 cv AS (SELECT main_country, {sql_value_measures('main_country')}),
 tot AS (SELECT sum(total_revenue) AS s FROM cv),
 ranked AS (
@@ -401,7 +388,7 @@ def ltv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ltv_segments_op(marts(spark, data_dir).cust)
 
 
-LTV_SEGMENTS_SQL = MARTS_SQL + """
+LTV_SEGMENTS_SQL = SEGMENTS_SQL + """
 SELECT customer_id, main_country, lifetime_value, total_orders, ltv_sort, ltv_segment FROM segmented"""
 
 
@@ -411,7 +398,7 @@ def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_with_csv(A.segment_value(m.cust, m.fact), "segment_value")
 
 
-SEGMENT_VALUE_SQL = MARTS_SQL + f"""
+SEGMENT_VALUE_SQL = SEGMENTS_SQL + f"""
 SELECT ltv_segment, ltv_sort, {sql_value_measures('ltv_segment, ltv_sort')}"""
 
 
@@ -420,7 +407,7 @@ def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ltv_distribution(ltv_segments_op(marts(spark, data_dir).cust))
 
 
-LTV_DISTRIBUTION_SQL = MARTS_SQL + f""",
+LTV_DISTRIBUTION_SQL = SEGMENTS_SQL + f""",
 per AS (
   SELECT ltv_segment, ltv_sort, count(*) AS customers, CAST(sum(lifetime_value) AS DECIMAL(28,2)) AS total_value
   FROM segmented GROUP BY ltv_segment, ltv_sort
@@ -434,7 +421,7 @@ def ltv_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ltv_by_orders(marts(spark, data_dir).cust)
 
 
-LTV_BY_ORDERS_SQL = MARTS_SQL + f"""
+LTV_BY_ORDERS_SQL = SEGMENTS_SQL + f"""
 SELECT total_orders, count(*) AS customers, min(lifetime_value) AS min_ltv,
   {sql_ratio('sum(lifetime_value)', 'count(lifetime_value)')} AS avg_ltv, max(lifetime_value) AS max_ltv
 FROM customers GROUP BY total_orders"""
@@ -446,7 +433,7 @@ def segment_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.segment_mix(ltv_segments_op(m.cust), m.fact, m.traffic, by="channel")
 
 
-SEGMENT_CHANNEL_MIX_SQL = MARTS_SQL + """
+SEGMENT_CHANNEL_MIX_SQL = SEGMENTS_SQL + """
 SELECT s.ltv_segment, t.traffic_source, t.traffic_medium, count(f.session_id) AS total_sessions,
   CAST(sum(f.is_purchase) AS BIGINT) AS purchases, CAST(sum(f.session_revenue) AS DECIMAL(28,2)) AS total_revenue
 FROM fact f JOIN segmented s ON f.customer_id = s.customer_id JOIN traffic t ON f.traffic_sk = t.traffic_sk
@@ -459,7 +446,7 @@ def segment_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.segment_mix(ltv_segments_op(m.cust), m.fact, by="device")
 
 
-SEGMENT_DEVICE_MIX_SQL = MARTS_SQL + """
+SEGMENT_DEVICE_MIX_SQL = SEGMENTS_SQL + """
 SELECT s.ltv_segment, f.device_category, count(f.session_id) AS total_sessions,
   CAST(sum(f.is_purchase) AS BIGINT) AS purchases, CAST(sum(f.session_revenue) AS DECIMAL(28,2)) AS total_revenue
 FROM fact f JOIN segmented s ON f.customer_id = s.customer_id
@@ -471,7 +458,7 @@ def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.segment_country_mix(ltv_segments_op(marts(spark, data_dir).cust))
 
 
-SEGMENT_COUNTRY_MIX_SQL = MARTS_SQL + """
+SEGMENT_COUNTRY_MIX_SQL = SEGMENTS_SQL + """
 SELECT ltv_segment, main_country, count(*) AS customers, CAST(sum(lifetime_value) AS DECIMAL(28,2)) AS total_value,
   CAST(sum(total_orders) AS BIGINT) AS total_orders
 FROM segmented GROUP BY ltv_segment, main_country"""
@@ -487,7 +474,7 @@ def ltv_threshold_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.threshold_distribution(seg)
 
 
-LTV_THRESHOLD_SEGMENTS_SQL = MARTS_SQL + f""",
+LTV_THRESHOLD_SEGMENTS_SQL = SEGMENTS_SQL + f""",
 th AS (
   SELECT *, CASE WHEN lifetime_value <= {LTV_THRESHOLDS[0]} THEN 1 WHEN lifetime_value <= {LTV_THRESHOLDS[1]} THEN 2
     WHEN lifetime_value <= {LTV_THRESHOLDS[2]} THEN 3 ELSE 4 END AS s FROM customers
@@ -514,8 +501,7 @@ def ltv_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_migration(before, after)
 
 
-LTV_BAND_MIGRATION_SQL = f"""WITH {STAGED_SQL},
-cust_all AS (
+LTV_BAND_MIGRATION_SQL = f"""WITH cust_all AS (
   SELECT user_pseudo_id AS customer_id, sum(purchase_revenue) AS v FROM staged GROUP BY user_pseudo_id
 ),
 cust_before AS (

@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from funnelkit.session import build_session
+from tests.plain_marts import plain_marts
 
 
 def data_root() -> str:
@@ -72,13 +73,15 @@ def normalise(rows) -> list:
 
 
 def duck(data_dir: str, sql: str):
-    """Run DuckDB SQL over views named after the tables in ``data_dir``."""
+    """Run DuckDB SQL over the tables in ``data_dir`` and the plainly built marts."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in ("raw_events", "ga_export", "extract_lines"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, table in plain_marts(data_dir).items():
+        con.register(name, table)
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 

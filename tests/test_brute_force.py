@@ -6,9 +6,11 @@ import datetime as dt
 import os
 import random
 import re
+from collections import Counter
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from funnelkit.plans import audits, loads, reports
 from funnelkit.schemas import RAW_COLUMNS
 from funnelkit.sources.extracts import parse_extract_lines
 from tests.conftest import duck, normalise
+from tests.plain_marts import RENAMED, channel_key, clean, plain_marts
 
 # ---------------------------------------------------------------- CSV extracts
 
@@ -173,30 +176,43 @@ def test_quartiles_equal_plain_ntile(spark, n):
     assert ours == {r.customer_id: r.q for r in plain.collect()}
 
 
-# ---------------------------------------------------------------- keyed replace
+# ---------------------------------------------------------------- loads, customers, channels
 
 
-def test_keyed_replace_staging_matches_simulation(spark, sf001):
-    import duckdb
+@pytest.mark.parametrize("replace", [False, True])
+def test_staging_by_mark_matches_a_plain_simulation(spark, sf001, replace):
+    raw = pq.read_table(f"{sf001}/raw_events.parquet").to_pylist()
+    staged = []
+    for load in sorted({row["load_id"] for row in raw}):
+        rows = [row for row in raw if row["load_id"] == load]
+        if staged:
+            mark = max(row["event_time"] for row in staged if row["event_time"] is not None)
+            rows = [row for row in rows if row["event_time"] is not None and row["event_time"] > mark]
+            replaced = {row["session_id"] for row in rows} - {None} if replace else ()
+            staged = [row for row in staged if row["session_id"] not in replaced]
+        staged += rows
+    job = loads.keyed_replace_staging if replace else loads.high_water_mark_staging
+    assert normalise(job(spark, sf001).collect()) == normalise(tuple(clean(row).values()) for row in staged)
 
-    from funnelkit.plans.common import STAGED_SQL
 
-    got = loads.keyed_replace_staging(spark, sf001)
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE TABLE raw AS SELECT * FROM read_parquet('{sf001}/raw_events.parquet')")
-    con.execute("CREATE TABLE st AS SELECT * FROM raw WHERE false")
-    for (load,) in con.execute("SELECT DISTINCT load_id FROM raw ORDER BY 1").fetchall():
-        (n,) = con.execute("SELECT count(*) FROM st").fetchone()
-        if n == 0:
-            con.execute(f"INSERT INTO st SELECT * FROM raw WHERE load_id = {load}")
-            continue
-        con.execute(f"""CREATE OR REPLACE TEMP TABLE nb AS SELECT * FROM raw
-                        WHERE load_id = {load} AND event_time > (SELECT max(event_time) FROM st)""")
-        con.execute("DELETE FROM st WHERE session_id IN (SELECT session_id FROM nb WHERE session_id IS NOT NULL)")
-        con.execute("INSERT INTO st SELECT * FROM nb")
-    want = con.execute(f"WITH {STAGED_SQL.replace('FROM raw_events', 'FROM st')} SELECT * FROM staged").fetchall()
-    assert normalise(got.collect()) == normalise(want)
+def test_repeat_buyers_and_skipped_carts(spark, sf001):
+    marts = plain_marts(sf001)
+    buyers = [c for c in marts["customers"].to_pylist() if c["customer_id"] is not None and c["total_orders"] >= 2]
+    buyers.sort(key=lambda c: (-c["lifetime_value"], c["customer_id"]))
+    assert [r.customer_id for r in reports.repeat_buyers(spark, sf001).collect()] == [c["customer_id"] for c in buyers[:20]]
+    skipped = sum(s["is_begin_checkout"] > s["is_add_to_cart"] for s in marts["fact"].to_pylist())
+    assert reports.checkout_without_cart(spark, sf001).first()[0] == skipped > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_traffic_mapping_covers_every_raw_channel(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    events = Counter((e["traffic_source"], e["traffic_medium"]) for e in pq.read_table(f"{path}/raw_events.parquet", columns=["traffic_source", "traffic_medium"]).to_pylist())
+    wanted = []
+    for pair, n in events.items():
+        cleaned = [RENAMED[column].get(name, name) for column, name in zip(("traffic_source", "traffic_medium"), pair)]
+        wanted.append((*pair, *cleaned, channel_key(*cleaned), n))
+    assert normalise(audits.traffic_mapping_audit(spark, path).collect()) == normalise(wanted)
 
 
 # ---------------------------------------------------------------- approximations
@@ -215,9 +231,7 @@ def test_approx_dataset_profile_within_bounds(spark, sf01):
 
 
 def test_approx_ltv_quartiles_rank_bound(spark, sf01):
-    from funnelkit.plans.common import MARTS_SQL
-
-    _, values = duck(sf01, MARTS_SQL + " SELECT lifetime_value FROM customers")
+    _, values = duck(sf01, "SELECT lifetime_value FROM customers")
     vals = sorted(float(v[0]) for v in values)
     n = len(vals)
     for r in reports.approx_ltv_quartiles(spark, sf01).collect():
@@ -229,9 +243,7 @@ def test_approx_ltv_quartiles_rank_bound(spark, sf01):
 
 
 def test_approx_top_countries_bounds(spark, sf01):
-    from funnelkit.plans.common import MARTS_SQL
-
-    _, exact = duck(sf01, MARTS_SQL + """
+    _, exact = duck(sf01, """
         SELECT c.main_country, count(f.session_id) FROM fact f JOIN customers c ON f.customer_id = c.customer_id
         WHERE c.main_country IS NOT NULL GROUP BY 1""")
     total = sum(n for _, n in exact)
