@@ -69,10 +69,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     A condition on ``doc_id`` reaches the files' indexes and Bloom filters.
     """
     rows = spark.read.orc(folder)
-    # One row for each file, from two small columns.
+    # One small row for each file, so at most as many as a shuffle has partitions: safe to broadcast.
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("file")) - F.col("total")
-    return rows.join(totals.select("file", before.alias("before")), "file").select("doc_id", (F.col("before") + F.col("begins")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(totals.select("file", before.alias("before"))), "file").select("doc_id", (F.col("before") + F.col("begins")).alias("start"), "n_tokens", "ids")
 
 
 def checksum_ids(documents: DataFrame) -> DataFrame:
