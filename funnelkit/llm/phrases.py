@@ -22,6 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +30,7 @@ from pyspark.sql.window import Window
 from funnelkit.session import new_work_dir
 
 #: Words of one language that a shard holds, and words of all languages that a task holds.
-SHARD_WORDS, HELD_WORDS = 2_000_000, 6_000_000
+SHARD_WORDS, HELD_WORDS = 1_000_000, 2_500_000
 #: Phrases of one trie. With four words each it takes well under 200 MB, however large the corpus.
 TRIE_PHRASES = 1_000_000
 #: Bases tried at a time for a trie state, and the stretch of them after which crowded places are given up.
@@ -68,12 +69,12 @@ class _Shard:
         self.size += len(codes) + 1
 
     def packed(self) -> pa.RecordBatch:
-        """The shard as one row."""
+        """The shard as one row; compressed numbers keep the batches small in which Spark hands rows over."""
         codes = np.concatenate(self.codes)
         words = list(self.known)
         counts = np.bincount(codes, minlength=len(words))
         ids = [word_id(self.lang, word, self.seed) for word in words[1:]]
-        row = {"lang": self.lang, "codes": codes.tobytes(), "ids": ids, "words": [w.decode() for w in words[1:]], "counts": counts[1:].tolist()}
+        row = {"lang": self.lang, "codes": zstandard.compress(codes.tobytes(), 1), "ids": ids, "words": [w.decode() for w in words[1:]], "counts": counts[1:].tolist()}
         return pa.RecordBatch.from_pylist([row], SHARDS)
 
 
@@ -91,6 +92,7 @@ def _shards(docs: DataFrame, lang: Column, text: Column, seed: int) -> DataFrame
                         yield shards.pop(lang).packed()
                     elif sum(s.size for s in shards.values()) >= HELD_WORDS:
                         yield shards.pop(max(shards, key=lambda name: shards[name].size)).packed()
+            del batch  # before the next one arrives
         for shard in shards.values():
             yield shard.packed()
 
@@ -109,7 +111,7 @@ class Trie:
         order = np.lexsort(codes.T[::-1])
         codes, names = codes[order], names[order]
         size = len(self.words) + 2
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
+        self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         self.check[0] = 0  # the root
         states = np.zeros(len(codes), np.int64)
         for level in range(self.depth):
@@ -167,8 +169,8 @@ class Trie:
     def _grow(self, size: int) -> None:
         if size > len(self.check):
             more = size - len(self.check) + len(self.check) // 4
-            self.base = np.append(self.base, np.zeros(more, np.int64))
-            self.check = np.append(self.check, np.full(more, -1, np.int64))
+            self.base = np.append(self.base, np.zeros(more, np.int32))
+            self.check = np.append(self.check, np.full(more, -1, np.int32))
 
     def continuations(self, codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What follows the trie's phrases in a shard: phrase names, ids of the next word, counts.
@@ -178,9 +180,9 @@ class Trie:
         found = np.searchsorted(self.words, ids)
         known = self.words[np.minimum(found, len(self.words) - 1)] == ids
         known[0] = False  # the separator
-        symbols = np.where(known, found + 1, 0)[codes]
-        at = np.flatnonzero(symbols[: max(0, len(codes) - self.depth)])
-        states = np.zeros(len(at), np.int64)
+        symbols = np.where(known, found + 1, 0).astype(np.int32)[codes]
+        at = np.flatnonzero(symbols[: max(0, len(codes) - self.depth)]).astype(np.int32)
+        states = np.zeros(len(at), np.int32)
         for level in range(self.depth):
             word = symbols[at + level]
             to = self.base[states] + word
@@ -190,10 +192,17 @@ class Trie:
             at, states = at[inside], to[inside]
         following = codes[at + self.depth]
         states, following = states[following > 0], following[following > 0]
-        accepted, counts = np.unique(states << 32 | following, return_counts=True)
+        accepted, counts = np.unique(states.astype(np.int64) << 32 | following, return_counts=True)
         return self.names[accepted >> 32], ids[accepted & 0xFFFFFFFF], counts
 
 
+def _walked(trie: Trie, shards: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The continuations in each shard of a batch."""
+    for codes, ids in zip(*shards.columns):
+        found = trie.continuations(np.frombuffer(zstandard.decompress(codes.as_buffer()), np.uint32), np.append(0, ids.values.to_numpy()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["name", "next_id", "a"])
+
+
 def _extended(spark: SparkSession, shards: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
     """Phrases of one more word that occur ``least`` times or more: ``name``, ``next_id``, ``a``."""
     tries = ceil(phrases.count() / TRIE_PHRASES)
@@ -207,11 +216,9 @@ def _extended(spark: SparkSession, shards: DataFrame, phrases: DataFrame, least:
         sent = spark.sparkContext.broadcast(Trie(ids, names))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            trie = sent.value
             for batch in batches:
-                for codes, ids in zip(*batch.columns):
-                    found = trie.continuations(np.frombuffer(codes.as_buffer(), np.uint32), np.append(0, ids.values.to_numpy()))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["name", "next_id", "a"])
+                yield from _walked(sent.value, batch)
+                del batch  # before the next one arrives
 
         parts.append(shards.select("codes", "ids").mapInArrow(run, "name long, next_id long, a long"))
     found = parts[0] if parts else spark.createDataFrame([], "name long, next_id long, a long")
