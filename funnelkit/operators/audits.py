@@ -125,13 +125,3 @@ def approx_dataset_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("session_id", rsd).alias("approx_sessions"),
         F.approx_count_distinct("user_pseudo_id", rsd).alias("approx_users"),
     ).orderBy("event_date")
-
-
-def stream_style_counts(raw: DataFrame) -> DataFrame:
-    """Events, distinct sessions and users, and revenue per (date, event name)."""
-    return raw.groupBy("event_date", "event_name").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.sum("purchase_revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
-    )
