@@ -20,6 +20,11 @@ def event_param_int(key: str = "ga_session_id", params: str = "event_params") ->
     return F.try_element_at(_matches(params, key), F.lit(1))["value"]["int_value"]
 
 
+def event_param_text(key: str, params: str = "event_params") -> Column:
+    """``value.string_value`` of the first entry with the exact key, in array order; NULL if none."""
+    return F.try_element_at(_matches(params, key), F.lit(1))["value"]["string_value"]
+
+
 def session_param_stats(key: str = "ga_session_id", params: str = "event_params") -> dict[str, Column]:
     """Per-row facts about one parameter key: how often it occurs and how many distinct ints it holds."""
     matches = _matches(params, key)

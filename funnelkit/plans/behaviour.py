@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import behaviour
+from funnelkit.operators import attribution, behaviour, pages, propensity
 from funnelkit.operators.analyses import country_value
 from funnelkit.operators.cohorts import slice_funnel
 from funnelkit.operators.orders import build_orders
-from funnelkit.plans.common import marts, read_input, run_dir
+from funnelkit.plans.common import marts, raw_events, read_input, run_dir
 from funnelkit.schemas import EXPORT_SCHEMA
 from funnelkit.sources.tables import write_table
 
@@ -48,3 +48,23 @@ def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order table from the whole export."""
     orders = build_orders(read_input(spark, data_dir, "ga_export", EXPORT_SCHEMA))
     return write_table(orders, f"{run_dir(spark, 'orders')}/fact_orders")
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credited to the channels of the visits before each purchase, to steer the budget."""
+    return attribution.revenue_attribution(marts(spark, data_dir).staged)
+
+
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages bring sessions that view products and buy."""
+    return pages.landing_page_conversion(read_input(spark, data_dir, "ga_export", EXPORT_SCHEMA))
+
+
+def also_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product page, the ten other pages most often viewed by the same users."""
+    return pages.also_viewed(read_input(spark, data_dir, "ga_export", EXPORT_SCHEMA))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recent visitor's chance to purchase in the next ten days."""
+    return propensity.purchase_propensity(raw_events(spark, data_dir))
