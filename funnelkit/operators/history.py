@@ -17,7 +17,7 @@ class CustomerHistory:
     """Customers' country, value and orders with the loads between which they held.
 
     A load stores one row for each customer whom it changed and leaves earlier rows alone, so the
-    history grows with the changes. When a row stopped to hold follows from the customer's next
+    history grows with the changes. When a row ceased to hold follows from the customer's next
     row. Loads come in ascending order; a load that was applied before does nothing.
     """
 
