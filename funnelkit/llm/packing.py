@@ -56,7 +56,7 @@ class StreamEncoder:
     def ids(self, text: str) -> array:
         """Ids of a whole text; the end-of-text string counts as its own id."""
         if len(text) >= 100_000 and LONG_SPACE.search(text):
-            return array("I", self._end.join(self._plain.encode(part) for part in text.split(END_OF_TEXT)))
+            return array("I", self._end.join(self._plain.encode(text.split(END_OF_TEXT))))
         return array("I", self._encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self._encoding.encode_ordinary(text))
 
 
