@@ -1,5 +1,5 @@
 """Structured Streaming versions of the refresh and its running summaries."""
 
-from funnelkit.streaming.refresh import raw_stream, stream_event_counts, stream_funnel_summary, stream_refresh
+from funnelkit.streaming.refresh import raw_stream, stream_abandoned_checkouts, stream_event_counts, stream_funnel_summary, stream_refresh
 
-__all__ = ["raw_stream", "stream_refresh", "stream_funnel_summary", "stream_event_counts"]
+__all__ = ["raw_stream", "stream_refresh", "stream_funnel_summary", "stream_event_counts", "stream_abandoned_checkouts"]

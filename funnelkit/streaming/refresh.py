@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelkit.operators.incremental import SessionStore
+from funnelkit.operators.reminders import AbandonedCheckouts
 from funnelkit.schemas import RAW_LOAD_SCHEMA
 from funnelkit.sources.versions import PartedTable
 
@@ -123,3 +124,18 @@ def stream_event_counts(spark: SparkSession, source: str, target: str, checkpoin
 
     _run(raw_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     return counts.read()
+
+
+def stream_abandoned_checkouts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Checkouts without a purchase in the 24 hours after them, reported while loads stream in.
+
+    Late rows correct what was reported before; a replayed micro-batch changes nothing.
+    """
+    checkouts = AbandonedCheckouts(spark, target)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        checkouts.apply(batch, int(epoch))
+
+    _run(raw_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    return checkouts.report()
