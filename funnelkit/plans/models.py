@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelkit.operators.analyses import customer_kpis
 from funnelkit.operators.marts import build_customers, build_sessions, build_traffic
 from funnelkit.operators.staging import stage_events
 from funnelkit.plans.common import marts_of, raw_events, refresh_all, run_dir
@@ -52,6 +53,26 @@ def fact_for_customer_joins(spark: SparkSession, data_dir: str) -> DataFrame:
                           sort_by=["customer_id", "session_id"])
 
 
+def store_by_customer(spark: SparkSession, data_dir: str, buckets: int = FACT_CUSTOMER_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Customers and session fact, both saved in as many buckets by customer id.
+
+    Reports that bring them together, or group either by customer, shuffle nothing. Choose
+    ``buckets`` so that a bucket of the fact suits one task; all sessions of a customer share one.
+    """
+    built = marts_of(raw_events(spark, data_dir))
+    folder = run_dir(spark, "by_customer")
+    run = folder.rsplit("-", 1)[-1]
+    return tuple(
+        write_bucketed(table, f"{name}_by_customer_{run}", "customer_id", buckets, f"{folder}/{name}")
+        for name, table in (("customers", built.cust), ("sessions", built.fact))
+    )
+
+
+def stored_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, purchase rate and order value of every customer, from marts stored by customer."""
+    return customer_kpis(*store_by_customer(spark, data_dir))
+
+
 def build_fact_sessions_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session fact keyed by (user, session id), so shared session ids stay apart."""
     return build_sessions(stage_events(raw_events(spark, data_dir)), by_user=True)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import analyses as A
 from funnelkit.operators.segments import ltv_segments
-from funnelkit.plans import reports
+from funnelkit.plans import models, reports
 from funnelkit.operators.audits import dataset_profile
 from funnelkit.plans.common import marts, raw_events, table_path
 from funnelkit.sources.export import flatten_export, read_export
+from tests.conftest import normalise
 
 
 def plan_of(df) -> str:
@@ -73,3 +74,14 @@ def test_country_value_joins_one_row_per_customer(spark, sf001):
     join_at = text.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate [customer_id" in text[join_at:]
     assert out.where(F.col("main_country").isNull()).count() <= 1
+
+
+def test_marts_stored_by_customer_join_without_a_shuffle(spark, sf001):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for customers too many to broadcast
+    try:
+        report = models.stored_customer_kpis(spark, sf001)
+        assert "Join" in plan_of(report) and "Exchange" not in plan_of(report)
+        assert normalise(report.collect()) == normalise(reports.customer_kpis(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
