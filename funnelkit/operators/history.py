@@ -10,51 +10,50 @@ from funnelkit.operators.staging import stage_events
 from funnelkit.schemas import CUSTOMER_COLUMNS, MONEY_SUM_TYPE
 from funnelkit.sources.versions import CommitLog, store
 
-STATE = "customer_id string, main_country string, lifetime_value decimal(28,2), total_orders bigint, valid_from bigint"
+ADDED = "customer_id string, main_country string, lifetime_value decimal(28,2), total_orders bigint, load_id bigint"
 
 
 class CustomerHistory:
     """Customers' country, value and orders with the loads between which they held.
 
-    A load stores one row for each customer whom it changed and leaves earlier rows alone, so the
-    history grows with the changes. When a row ceased to hold follows from the customer's next
-    row. Loads come in ascending order; a load that was applied before does nothing.
+    Each of these values is a maximum or a sum. So a load stores one row for each of its customers
+    with what it adds, and how a customer stood follows from the rows up to then. No load reads
+    what earlier ones stored, however long the history is. Loads come in ascending order; a
+    load that was applied before does nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/commits")
 
-    def _states(self) -> DataFrame:
-        paths = [f"{self.root}/states/version={version}" for version in self.log.versions]
-        return self.spark.read.schema(STATE).parquet(*paths) if paths else self.spark.createDataFrame([], STATE)
+    def _added(self) -> DataFrame:
+        paths = [f"{self.root}/added/version={version}" for version in self.log.versions]
+        return self.spark.read.schema(ADDED).parquet(*paths) if paths else self.spark.createDataFrame([], ADDED)
 
     def apply(self, batch: DataFrame, load_id: int) -> bool:
-        """Bring the history up to date with a load's raw events; False if it had been applied before."""
+        """Extend the history by a load's raw events; False if it had been applied before."""
         if self.log.holds(load_id):
             return False
-        state = F.struct(*CUSTOMER_COLUMNS[1:])
-        added = build_customers(stage_events(batch)).select(*CUSTOMER_COLUMNS)
-        touched = added.select(F.col("customer_id").alias("touched"))
-        known = self._states().join(touched, F.col("customer_id").eqNullSafe(F.col("touched")), "left_semi")
-        latest = known.groupBy("customer_id").agg(F.max_by(state, "valid_from").alias("old")).select("customer_id", "old.*", "old")
-        # Each value is a maximum or a sum, so the load's own part is enough to go on from the latest state.
-        now = latest.unionByName(added, allowMissingColumns=True).groupBy("customer_id").agg(
-            F.max("main_country").alias("main_country"),
-            F.sum("lifetime_value").cast(MONEY_SUM_TYPE).alias("lifetime_value"),
-            F.sum("total_orders").alias("total_orders"),
-            F.first("old", ignorenulls=True).alias("old"),
-        )
-        changed = now.where(F.col("old").isNull() | ~state.eqNullSafe(F.col("old")))
-        folder = f"{self.root}/states/version={self.log.next_version}"
-        store(changed.select(*CUSTOMER_COLUMNS, F.lit(load_id).cast("bigint").alias("valid_from")), folder)
-        self.log.add(load_id, self.spark.read.schema(STATE).parquet(folder).agg(F.count(F.lit(1)).alias("stored_rows")))
+        added = build_customers(stage_events(batch)).select(*CUSTOMER_COLUMNS, F.lit(load_id).cast("bigint").alias("load_id"))
+        folder = f"{self.root}/added/version={self.log.next_version}"
+        store(added, folder)
+        self.log.add(load_id, self.spark.read.schema(ADDED).parquet(folder).agg(F.count(F.lit(1)).alias("stored_rows")))
         return True
 
     def history(self) -> DataFrame:
-        """All rows with ``valid_from`` and ``valid_to``, the loads that began and ended them."""
-        following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
-        return self._states().withColumn("valid_to", following)
+        """One row for each state of a customer, with ``valid_from`` and ``valid_to``, the loads that began and ended it."""
+        in_order = Window.partitionBy("customer_id").orderBy("load_id")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        stood = self._added().select(
+            "customer_id",
+            F.max("main_country").over(so_far).alias("main_country"),
+            F.sum("lifetime_value").over(so_far).cast(MONEY_SUM_TYPE).alias("lifetime_value"),
+            F.sum("total_orders").over(so_far).alias("total_orders"),
+            "load_id",
+        )
+        state = F.struct(*CUSTOMER_COLUMNS[1:])
+        changed = stood.withColumn("before", F.lag(state).over(in_order)).where(F.col("before").isNull() | ~state.eqNullSafe(F.col("before")))
+        return changed.select(*CUSTOMER_COLUMNS, F.col("load_id").alias("valid_from"), F.lead("load_id").over(in_order).alias("valid_to"))
 
     def as_of(self, load_id: int) -> DataFrame:
         """The customer table as it stood after a load."""

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from funnelkit.operators import pages
+from funnelkit.operators import history, pages
 from funnelkit.operators.attribution import revenue_attribution
 from funnelkit.operators.history import CustomerHistory
 from funnelkit.operators.marts import build_customers
@@ -22,6 +22,7 @@ from funnelkit.operators.recovery import recover_session_ids
 from funnelkit.operators.staging import stage_events
 from funnelkit.plans import behaviour, loads
 from funnelkit.schemas import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from funnelkit.sources.versions import store
 from tests.conftest import normalise
 from tests.plain_marts import customers as plain_customers, plain_marts
 
@@ -196,3 +197,12 @@ def test_customer_history_holds_every_state(spark, tmp_path, odd):
     following = {(r.customer_id, r.valid_from): tuple(r)[1:4] for r in rows}
     assert all(following[r.customer_id, r.valid_to] != tuple(r)[1:4] for r in rows if r.valid_to is not None)
     assert len(rows) > len(plain_customers(plain_marts(odd)["staged"].to_pylist()))
+
+
+def test_a_load_extends_the_history_without_reading_it(spark, tmp_path, monkeypatch, odd):
+    read = []
+    monkeypatch.setattr(history, "store", lambda df, path: read.append(df.inputFiles()) or store(df, path))
+    customers = CustomerHistory(spark, str(tmp_path / "history"))
+    for number in (1, 2):
+        assert customers.apply(loads.raw_events(spark, odd).where(F.col("load_id") % 2 == number - 1), number)
+    assert len(read) == 2 and not any(str(tmp_path) in path for paths in read for path in paths)
