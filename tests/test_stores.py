@@ -12,7 +12,9 @@ from funnelkit.operators.marts import build_sessions
 from funnelkit.operators.staging import stage_events
 from funnelkit.plans import loads, models
 from funnelkit.schemas import RAW_COLUMNS, RAW_SCHEMA
+from funnelkit.sources import versions
 from funnelkit.sources.tables import load_raw
+from funnelkit.sources.versions import store
 from tests.conftest import normalise
 from tests.test_edge_cases import raw
 
@@ -115,6 +117,17 @@ def test_a_period_opens_only_its_own_files(spark, events, tmp_path):
     assert normalise(staging.staged().collect()) == normalise(stage_events(events).collect())
 
 
+def test_a_load_shuffles_only_its_own_rows(spark, events, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(versions, "store", lambda df, *args: written.append(df) or store(df, *args))
+    staging = DatedStaging(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        staging.apply(load(events, number), number)
+    plan = [line.strip(" :+-") for line in written[-2]._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    assert plan[0].startswith("Union") and sum(line.startswith("RebalancePartitions") for line in plan) == 1
+    assert plan[1].startswith("RebalancePartitions") and written[-2].inputFiles()
+
+
 def test_restaging_by_date_equals_staging_at_once(spark, odd):
     assert normalise(loads.restage_touched_dates(spark, odd).collect()) == normalise(models.build_staging(spark, odd).collect())
 
